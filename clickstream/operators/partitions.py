@@ -1,0 +1,43 @@
+"""Operators on the physical partitions of a DataFrame."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def tag_partition(df: DataFrame, name: str = "partition_id") -> DataFrame:
+    """Attach the index of the partition each row sits in."""
+    return df.withColumn(name, F.spark_partition_id())
+
+
+def partition_max(df: DataFrame, column: str, name: str = "max_value") -> DataFrame:
+    """Largest value of ``column`` within each physical partition."""
+    return tag_partition(df).groupBy("partition_id").agg(F.max(column).alias(name))
+
+
+def partition_arrays(df: DataFrame, column: str, min_size: int = 0) -> DataFrame:
+    """Per partition, the row count and the number of non-NULL values.
+
+    Only the sizes leave the partitions, so no partition is gathered whole;
+    ``min_size`` keeps partitions with at least that many rows.
+    """
+    sizes = tag_partition(df).groupBy("partition_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(column).alias("values")
+    )
+    return sizes.where(F.col("rows") >= min_size)
+
+
+def map_partitions(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
+                   schema: StructType | str) -> DataFrame:
+    """Apply a per-batch pandas function to every partition (Arrow transfer)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield fn(batch)
+
+    return df.mapInPandas(run, schema)
