@@ -7,6 +7,7 @@ from clickstream.functions.expressions import (
     id_list,
     is_integer_text,
     is_unsigned_text,
+    list_size,
     minute_of,
     parse_utc_seconds,
     share_hundredths,
@@ -22,6 +23,7 @@ __all__ = [
     "id_list",
     "is_integer_text",
     "is_unsigned_text",
+    "list_size",
     "minute_of",
     "parse_utc_seconds",
     "share_hundredths",

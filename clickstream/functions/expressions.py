@@ -65,6 +65,11 @@ def _list_elements(c) -> Column:
     )
 
 
+def list_size(c) -> Column:
+    """Number of elements of a stored id list (0 for NULL, ``null`` or ``" , "``)."""
+    return F.size(_list_elements(c))
+
+
 def id_list(c) -> Column:
     """Parse a stored id list (``"3,3, 5,"``) into ``array<bigint>``.
 

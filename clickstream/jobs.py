@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstream.plans import funnel
+from clickstream.plans import funnel, products, promotions, sessions
 from clickstream.sources.tables import read_table
 
 
@@ -57,3 +57,101 @@ def category_conversion_rates(spark: SparkSession, base: str) -> DataFrame:
 
 def funnel_by_text_category_id(spark: SparkSession, base: str) -> DataFrame:
     return funnel.funnel_by_text_category_id(_actions(spark, base))
+
+
+# -------------------------------------------------- products, areas, keywords
+
+def _dims(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _actions(spark, base), read_table(spark, base, "cities"), read_table(spark, base, "products")
+
+
+def area_product_clicks(spark: SparkSession, base: str) -> DataFrame:
+    return products.area_product_clicks(*_dims(spark, base))
+
+
+def top_products_by_area(spark: SparkSession, base: str) -> DataFrame:
+    return products.top_products_by_area(*_dims(spark, base), k=3)
+
+
+def seller_type_clicks(spark: SparkSession, base: str) -> DataFrame:
+    return products.seller_type_clicks(*_dims(spark, base))
+
+
+def top_search_keywords(spark: SparkSession, base: str) -> DataFrame:
+    return products.top_search_keywords(_actions(spark, base), 20)
+
+
+def top_products(spark: SparkSession, base: str) -> DataFrame:
+    return products.top_products(_actions(spark, base), read_table(spark, base, "products"), 10)
+
+
+def approx_category_reach(spark: SparkSession, base: str) -> DataFrame:
+    return products.approx_category_reach(_actions(spark, base))
+
+
+def partition_max(spark: SparkSession, base: str) -> DataFrame:
+    return products.storage_partition_max(_actions(spark, base))
+
+
+def distinct_actions(spark: SparkSession, base: str) -> DataFrame:
+    return products.distinct_actions(_actions(spark, base))
+
+
+# ------------------------------------------------------------------ sessions
+
+def page_conversion(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.page_conversion(_actions(spark, base))
+
+
+def page_conversion_selected(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.page_conversion_selected(_actions(spark, base))
+
+
+def session_page_jumps(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.session_page_jumps(_actions(spark, base))
+
+
+def session_page_lists(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.session_page_lists(_actions(spark, base))
+
+
+def session_page_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.session_page_histogram(_actions(spark, base))
+
+
+def session_summary(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.session_summary(_actions(spark, base))
+
+
+def session_funnel_reach(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.session_funnel_reach(_actions(spark, base))
+
+
+# ---------------------------------------------------------------- promotions
+
+def _promotions(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "promotions")
+
+
+def promo_days(spark: SparkSession, base: str) -> DataFrame:
+    return promotions.promo_days(_promotions(spark, base))
+
+
+def contained_promotions(spark: SparkSession, base: str) -> DataFrame:
+    return promotions.contained_promotions(_promotions(spark, base))
+
+
+def uncontained_promotions(spark: SparkSession, base: str) -> DataFrame:
+    return promotions.uncontained_promotions(_promotions(spark, base))
+
+
+def promo_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return promotions.promo_gaps(_promotions(spark, base))
+
+
+def promo_merged_ranges(spark: SparkSession, base: str) -> DataFrame:
+    return promotions.promo_merged_ranges(_promotions(spark, base))
+
+
+def daily_active_promotions(spark: SparkSession, base: str) -> DataFrame:
+    return promotions.daily_active_promotions(_promotions(spark, base))
