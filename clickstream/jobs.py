@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstream.plans import funnel, products, promotions, sessions
+from clickstream.plans import ads, funnel, logs, products, promotions, sessions, words
+from clickstream.sources import actions as action_source
+from clickstream.sources import ads as ad_source
+from clickstream.sources import logs as log_source
+from clickstream.sources.kafka import offsets_from
 from clickstream.sources.tables import read_table
 
 
@@ -155,3 +159,145 @@ def promo_merged_ranges(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_active_promotions(spark: SparkSession, base: str) -> DataFrame:
     return promotions.daily_active_promotions(_promotions(spark, base))
+
+
+# ------------------------------------------------------------- raw action log
+
+def _action_lines(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "action_lines")
+
+
+def parse_action_lines(spark: SparkSession, base: str) -> DataFrame:
+    return action_source.parse_action_lines(_action_lines(spark, base))
+
+
+def action_line_rejects(spark: SparkSession, base: str) -> DataFrame:
+    return action_source.action_line_rejects(_action_lines(spark, base))
+
+
+def category_funnel_log(spark: SparkSession, base: str) -> DataFrame:
+    return funnel.category_funnel_from_lines(_action_lines(spark, base))
+
+
+# ------------------------------------------------------------------ ad clicks
+
+def _ad_events(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "ad_events")
+
+
+def _clicks(spark: SparkSession, base: str) -> DataFrame:
+    return ad_source.parse_ad_messages(_ad_events(spark, base), extra=("broker_ts",))
+
+
+def parse_ad_messages(spark: SparkSession, base: str) -> DataFrame:
+    return ad_source.parse_ad_messages(_ad_events(spark, base))
+
+
+def ad_message_rejects(spark: SparkSession, base: str) -> DataFrame:
+    return ad_source.ad_message_rejects(_ad_events(spark, base))
+
+
+def top_ads_by_region(spark: SparkSession, base: str) -> DataFrame:
+    return ads.top_ads_by_region(_clicks(spark, base), 3)
+
+
+def ad_events_from_offsets(spark: SparkSession, base: str) -> DataFrame:
+    return offsets_from(_ad_events(spark, base), 11).select("partition", "offset", "broker_ts", "value")
+
+
+def top_ads_by_area_day(spark: SparkSession, base: str) -> DataFrame:
+    return ads.top_ads_by_area_day(_clicks(spark, base), 3)
+
+
+def ad_clicks_per_minute(spark: SparkSession, base: str) -> DataFrame:
+    return ads.ad_clicks_per_minute(_clicks(spark, base))
+
+
+def late_ad_clicks(spark: SparkSession, base: str) -> DataFrame:
+    return ads.late_ad_clicks(_clicks(spark, base))
+
+
+def approx_distinct_users_by_ad_day(spark: SparkSession, base: str) -> DataFrame:
+    return ads.approx_distinct_users_by_ad_day(_clicks(spark, base))
+
+
+def filter_banned_clicks(spark: SparkSession, base: str) -> DataFrame:
+    clicks = _clicks(spark, base)
+    return ads.filter_banned_clicks(clicks, ads.banned_users(clicks)).select(*ad_source.CLICK_COLUMNS)
+
+
+def publish_clean_clicks(spark: SparkSession, base: str) -> DataFrame:
+    clicks = _clicks(spark, base)
+    return ads.publish_clean_clicks(clicks, ads.banned_users(clicks))
+
+
+def user_ad_batch_deltas(spark: SparkSession, base: str) -> DataFrame:
+    return ads.user_ad_batch_deltas(_clicks(spark, base))
+
+
+def user_ad_daily_totals(spark: SparkSession, base: str) -> DataFrame:
+    return ads.user_ad_daily_totals(_clicks(spark, base))
+
+
+def banned_users(spark: SparkSession, base: str) -> DataFrame:
+    return ads.banned_users(_clicks(spark, base))
+
+
+def area_city_ad_daily_totals(spark: SparkSession, base: str) -> DataFrame:
+    return ads.area_city_ad_daily_totals(_clicks(spark, base))
+
+
+def ad_totals_after_purge(spark: SparkSession, base: str) -> DataFrame:
+    return ads.ad_totals_after_purge(_clicks(spark, base))
+
+
+# ------------------------------------------------------------ operations logs
+
+def traffic_totals(spark: SparkSession, base: str) -> DataFrame:
+    return logs.traffic_totals(read_table(spark, base, "traffic_lines"))
+
+
+def traffic_line_rejects(spark: SparkSession, base: str) -> DataFrame:
+    return log_source.traffic_line_rejects(read_table(spark, base, "traffic_lines"))
+
+
+def subscriber_traffic_sum_count(spark: SparkSession, base: str) -> DataFrame:
+    return logs.subscriber_traffic_sum_count(read_table(spark, base, "traffic_lines"))
+
+
+def top_subscribers_by_traffic(spark: SparkSession, base: str) -> DataFrame:
+    return logs.top_subscribers_by_traffic(read_table(spark, base, "traffic_lines"), 10)
+
+
+def approx_traffic_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return logs.approx_traffic_quantiles(read_table(spark, base, "traffic_lines"))
+
+
+def typed_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return logs.typed_profiles(read_table(spark, base, "profile_lines"))
+
+
+def mean_age(spark: SparkSession, base: str) -> DataFrame:
+    return logs.mean_age(read_table(spark, base, "profile_lines"))
+
+
+def recovery_commands(spark: SparkSession, base: str) -> DataFrame:
+    return logs.recovery_commands(read_table(spark, base, "fsck_lines"))
+
+
+def missing_blocks_by_dir(spark: SparkSession, base: str) -> DataFrame:
+    return logs.missing_blocks_by_dir(read_table(spark, base, "fsck_lines"))
+
+
+# ---------------------------------------------------------------------- words
+
+def word_count(spark: SparkSession, base: str) -> DataFrame:
+    return words.word_count(read_table(spark, base, "text_messages"))
+
+
+def top_words(spark: SparkSession, base: str) -> DataFrame:
+    return words.top_words(read_table(spark, base, "text_messages"), 20)
+
+
+def weighted_words(spark: SparkSession, base: str) -> DataFrame:
+    return words.weighted_words(read_table(spark, base, "phrase_counts"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clickstream.functions import id_list, utc_date
 from clickstream.operators import top_k, with_rank
+from clickstream.sources.actions import action_line_rejects, parse_action_lines, parsed_lines_as_actions
 
 CLICK, ORDER, PAY = 0, 1, 2
 MEASURES = ["clicks", "orders", "pays"]
@@ -153,6 +154,20 @@ def funnel_by_text_category_id(actions: DataFrame) -> DataFrame:
     return ranked.select("category_id", *MEASURES, F.col("position").cast("int").alias("position"))
 
 
+def category_funnel_from_lines(lines: DataFrame) -> DataFrame:
+    """The exclusive ranking computed from raw action lines (valid lines only)."""
+    return category_funnel(parsed_lines_as_actions(parse_action_lines(lines)))
+
+
+def run_category_funnel_log(lines: DataFrame, output_dir: str, mode: str = "overwrite") -> DataFrame:
+    """The log job: parse raw action lines, write the quarantined lines to
+    ``<output_dir>/rejects`` and the ranking to ``<output_dir>/category_ranking``
+    (Parquet), and return the ranking as read back from the written table."""
+    action_line_rejects(lines).write.mode(mode).parquet(f"{output_dir}/rejects")
+    category_funnel_from_lines(lines).write.mode(mode).parquet(f"{output_dir}/category_ranking")
+    return lines.sparkSession.read.parquet(f"{output_dir}/category_ranking")
+
+
 # Reference SQL (DuckDB) for the funnel queries, over tables registered as views.
 
 _ID_LISTS_SQL = """

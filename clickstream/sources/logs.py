@@ -53,10 +53,10 @@ def annotate_profile_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     text = F.col(line)
     v = F.try_parse_json(text)
     kind = F.schema_of_variant(F.col("_v"))
-    age_v = F.variant_get(F.col("_v"), "$.age")
+    age_v = F.variant_get(F.col("_v"), "$.age", "variant")
     age_kind = F.schema_of_variant(age_v)
     age_num = F.try_variant_get(F.col("_v"), "$.age", "decimal(38,10)")
-    user_v = F.variant_get(F.col("_v"), "$.username")
+    user_v = F.variant_get(F.col("_v"), "$.username", "variant")
     is_number = age_kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | age_kind.startswith("DECIMAL")
     whole = F.when(is_number & (age_num == F.floor(age_num)), age_num.try_cast("bigint"))
     reason = (
