@@ -7,6 +7,8 @@ analysis in :mod:`clickstream.plans`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstream.plans import ads, funnel, logs, products, promotions, sessions, words
@@ -14,7 +16,11 @@ from clickstream.sources import actions as action_source
 from clickstream.sources import ads as ad_source
 from clickstream.sources import logs as log_source
 from clickstream.sources.kafka import offsets_from
+from clickstream.session import checkpoint_root
 from clickstream.sources.tables import read_table
+from clickstream.streaming import blacklist as blacklist_stream
+from clickstream.streaming import words as word_stream
+from clickstream.streaming.replay import table_stream
 
 
 def _actions(spark: SparkSession, base: str) -> DataFrame:
@@ -301,3 +307,30 @@ def top_words(spark: SparkSession, base: str) -> DataFrame:
 
 def weighted_words(spark: SparkSession, base: str) -> DataFrame:
     return words.weighted_words(read_table(spark, base, "phrase_counts"))
+
+
+# ------------------------------------------------------------------ streams
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
+
+
+def ad_blacklist(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the ad-click topic through the streaming blacklist job and return
+    its stored user-ad totals."""
+    run = _run_folder(spark, "ad_blacklist")
+    query = blacklist_stream.start_ad_blacklist(
+        table_stream(spark, base, "ad_events"), f"{run}/state", f"{run}/checkpoint", available_now=True
+    )
+    query.awaitTermination()
+    return blacklist_stream.user_ad_totals(spark, f"{run}/state")
+
+
+def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the text topic through the per-batch word count stream."""
+    run = _run_folder(spark, "stream_word_count")
+    query = word_stream.start_stream_word_count(
+        table_stream(spark, base, "text_messages"), f"{run}/state", f"{run}/checkpoint", available_now=True
+    )
+    query.awaitTermination()
+    return word_stream.batch_word_counts(spark, f"{run}/state")
