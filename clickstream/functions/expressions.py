@@ -65,9 +65,19 @@ def _list_elements(c) -> Column:
     )
 
 
+# A well-formed id list: integers separated by commas, white space and empty
+# elements allowed. Such lists take a lambda-free parsing path.
+_WELL_FORMED_LIST_RE = r"^\s*(?:-?[0-9]{1,18}\s*)?(?:,\s*(?:-?[0-9]{1,18}\s*)?)*$"
+
+
+def _fast_elements(c) -> Column:
+    return F.array_remove(F.split(F.regexp_replace(_col(c), r"\s+", ""), ","), "")
+
+
 def list_size(c) -> Column:
     """Number of elements of a stored id list (0 for NULL, ``null`` or ``" , "``)."""
-    return F.size(_list_elements(c))
+    c = _col(c)
+    return F.when(c.rlike(_WELL_FORMED_LIST_RE), F.size(_fast_elements(c))).otherwise(F.size(_list_elements(c)))
 
 
 def id_list(c) -> Column:
@@ -77,9 +87,12 @@ def id_list(c) -> Column:
     space around elements is ignored, empty elements are skipped and repeats are
     kept. Elements that are not integers are dropped.
     """
-    return F.filter(
-        F.transform(_list_elements(c), lambda x: x.try_cast("bigint")),
-        lambda x: x.isNotNull(),
+    c = _col(c)
+    slow = F.filter(F.transform(_list_elements(c), lambda x: x.try_cast("bigint")), lambda x: x.isNotNull())
+    return (
+        F.when(c.isNull(), F.array().cast(ARRAY_OF_LONGS))
+        .when(c.rlike(_WELL_FORMED_LIST_RE), _fast_elements(c).cast(ARRAY_OF_LONGS))
+        .otherwise(slow)
     )
 
 
@@ -91,10 +104,9 @@ def text_id_list(c) -> tuple[Column, Column]:
     an integer.
     """
     c = _col(c)
-    elements = _list_elements(c)
-    ok = (c == "null") | F.forall(elements, lambda x: x.rlike(_INTEGER_RE) & x.try_cast("bigint").isNotNull())
+    ok = (c == "null") | c.rlike(_WELL_FORMED_LIST_RE)
     value = F.when(c == "null", F.lit(None).cast(ARRAY_OF_LONGS)).otherwise(
-        F.transform(elements, lambda x: x.try_cast("bigint"))
+        _fast_elements(c).try_cast(ARRAY_OF_LONGS)
     )
     return value, ok
 

@@ -72,8 +72,7 @@ def annotate_action_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     for failed, label in reversed(checks):
         reason = F.when(failed, F.lit(label)).otherwise(reason)
 
-    return lines.withColumn("_f", fields).select(
-        "*",
+    typed = F.struct(
         reason.alias("reason"),
         f["action_date"].try_cast("date").alias("action_date"),
         f["user_id"].try_cast("bigint").alias("user_id"),
@@ -85,7 +84,11 @@ def annotate_action_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         f["click_product_id"].try_cast("bigint").alias("click_product_id"),
         *[lists[name][0].alias(name) for name in LIST_FIELDS],
         F.when(f["city_id"] != "null", f["city_id"].try_cast("bigint")).alias("city_id"),
-    ).drop("_f")
+    )
+    # The typed fields are produced by a generator so that a later filter on
+    # ``reason`` stays above it: the line is split and checked once per row,
+    # instead of the filter being pushed down with the split inlined per field.
+    return lines.withColumn("_f", fields).select(*lines.columns, F.inline(F.array(typed)))
 
 
 def parse_action_lines(lines: DataFrame) -> DataFrame:
