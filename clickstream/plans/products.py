@@ -113,7 +113,7 @@ def top_products(actions: DataFrame, products: DataFrame, k: int = 10) -> DataFr
     )
 
 
-def approx_category_reach(actions: DataFrame, relative_error: float = 0.005) -> DataFrame:
+def approx_category_reach(actions: DataFrame, relative_error: float = 0.0075) -> DataFrame:
     """Approximate distinct clicking users per category (HyperLogLog++ sketches,
     merged map-side, so no user list is ever gathered)."""
     return (
