@@ -182,7 +182,7 @@ def new_banned_users(stored: DataFrame, delta: DataFrame, threshold: int = BAN_T
     return candidates.join(listed, "userid", "left_anti")
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL for DuckDB.
 
 VALID_CLICKS_SQL = """
   SELECT partition, "offset", broker_ts, value,

@@ -168,7 +168,7 @@ def run_category_funnel_log(lines: DataFrame, output_dir: str, mode: str = "over
     return lines.sparkSession.read.parquet(f"{output_dir}/category_ranking")
 
 
-# Reference SQL (DuckDB) for the funnel queries, over tables registered as views.
+# Equivalent SQL for DuckDB, over the tables registered as views under their names.
 
 _ID_LISTS_SQL = """
   SELECT *,

@@ -87,7 +87,7 @@ def missing_blocks_by_dir(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL for DuckDB.
 
 _TRAFFIC_FIELDS_SQL = """
   SELECT line, CASE WHEN line = '' THEN [''] ELSE string_split(regexp_replace(line, '\\t+$', ''), chr(9)) END AS f

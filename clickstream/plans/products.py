@@ -135,7 +135,7 @@ def distinct_actions(actions: DataFrame) -> DataFrame:
     return actions.distinct()
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL for DuckDB.
 
 _LOCATED_CLICKS_SQL = """
   SELECT c.area, c.city_name, p.product_name, p.seller_type

@@ -92,7 +92,7 @@ def daily_active_promotions(promotions: DataFrame) -> DataFrame:
     return counted.where(F.col("promotions") > 0)
 
 
-# Reference SQL (DuckDB). These enumerate days, a different method from the
+# Equivalent SQL for DuckDB. These enumerate days, a different method from the
 # merged-run plans above.
 
 _VALID_SQL = "SELECT * FROM promotions WHERE startdate IS NOT NULL AND enddate IS NOT NULL AND enddate >= startdate"

@@ -158,7 +158,7 @@ def session_funnel_reach(actions: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL for DuckDB.
 
 _NEXT_PAGE_SQL = """
   SELECT session_id, page_id,

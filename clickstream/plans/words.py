@@ -50,7 +50,7 @@ def weighted_words(phrases: DataFrame) -> DataFrame:
     return lists.join(sums, "word").select("word", "weights", "total")
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL for DuckDB.
 
 _TOKENS_SQL = """
   SELECT {keep} unnest(CASE WHEN {v} = '' THEN ['']

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB on the same tables."""
+"""Every query with equivalent SQL gives the same rows as DuckDB on the same tables."""
 
 import pytest
 
@@ -6,7 +6,7 @@ from clickstream import jobs
 from clickstream.plans import ads, funnel, logs, products, promotions, sessions, words
 from tests.conftest import as_multiset, data_dir, duck_for
 
-REFERENCE_SQL = {
+EQUIVALENT_SQL = {
     "category_funnel": funnel.CATEGORY_FUNNEL_SQL,
     "category_funnel_clicked": funnel.CATEGORY_FUNNEL_CLICKED_SQL,
     "category_funnel_independent": funnel.CATEGORY_FUNNEL_INDEPENDENT_SQL,
@@ -69,8 +69,8 @@ def folder(request):
     return data_dir(request.param)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, folder, name):
+@pytest.mark.parametrize("name", sorted(EQUIVALENT_SQL))
+def test_matches_equivalent_sql(spark, folder, name):
     got = getattr(jobs, name)(spark, folder).collect()
-    want = duck_for(folder).execute(REFERENCE_SQL[name]).fetchall()
+    want = duck_for(folder).execute(EQUIVALENT_SQL[name]).fetchall()
     assert as_multiset(got) == as_multiset(want)
