@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 ARRAY_OF_LONGS = "array<bigint>"
 _MICROS_PER_DAY = 86_400_000_000
 
-_INTEGER_RE = r"^-?[0-9]+$"
-_UNSIGNED_RE = r"^[0-9]+$"
+_INTEGER_RE = r"^-?[0-9]+\z"
+_UNSIGNED_RE = r"^[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -57,9 +57,9 @@ def is_unsigned_text(c) -> Column:
 def _list_elements(c) -> Column:
     """Comma-separated text to its trimmed, non-empty elements; NULL or 'null' give []."""
     c = _col(c)
-    parts = F.transform(F.split(c, ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    parts = F.transform(F.split(c, ","), lambda x: F.regexp_replace(x, r"^\s+|\s+\z", ""))
     return (
-        F.when(c.isNull() | (F.regexp_replace(c, r"^\s+|\s+$", "") == "null"),
+        F.when(c.isNull() | (F.regexp_replace(c, r"^\s+|\s+\z", "") == "null"),
                F.array().cast("array<string>"))
         .otherwise(F.filter(parts, lambda x: x != ""))
     )
@@ -67,7 +67,7 @@ def _list_elements(c) -> Column:
 
 # A well-formed id list: integers separated by commas, white space and empty
 # elements allowed. Such lists take a lambda-free parsing path.
-_WELL_FORMED_LIST_RE = r"^\s*(?:-?[0-9]{1,18}\s*)?(?:,\s*(?:-?[0-9]{1,18}\s*)?)*$"
+_WELL_FORMED_LIST_RE = r"^\s*(?:-?[0-9]{1,18}\s*)?(?:,\s*(?:-?[0-9]{1,18}\s*)?)*\z"
 
 
 def _fast_elements(c) -> Column:
@@ -125,7 +125,7 @@ def parse_utc_seconds(c) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text read as a UTC instant; NULL when malformed."""
     c = _col(c)
     return F.when(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
         F.concat(c, F.lit("Z")).try_cast("timestamp"),
     )
 

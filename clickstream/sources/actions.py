@@ -52,7 +52,7 @@ def annotate_action_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     fields = split_keep_inner(text, "_")
     f = {name: F.get(F.col("_f"), i) for i, name in enumerate(ACTION_FIELDS)}
 
-    date_ok = f["action_date"].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & f["action_date"].try_cast("date").isNotNull()
+    date_ok = f["action_date"].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & f["action_date"].try_cast("date").isNotNull()
     time_value = parse_utc_seconds(f["action_time"])
     lists = {name: text_id_list(f[name]) for name in LIST_FIELDS}
     city_ok = (f["city_id"] == "null") | is_integer_text(f["city_id"])

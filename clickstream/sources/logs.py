@@ -85,7 +85,7 @@ def profile_line_rejects(lines: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- block-check report
 
-MISSING_RE = r"^(.*): MISSING ([0-9]+) blocks of total size ([0-9]+) B\.$"
+MISSING_RE = r"^(.*): MISSING ([0-9]+) blocks of total size ([0-9]+) B\.\z"
 
 
 def parse_missing_block_lines(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -270,3 +270,30 @@ def test_missing_blocks_by_dir(spark):
         "line string",
     )
     assert rows(logs.missing_blocks_by_dir(lines), "dir", "files", "blocks", "bytes") == [("/a/b", 2, 3, 15)]
+
+
+def test_raw_action_line_edge_cases(spark):
+    good = ACTION_LINES[2]
+    # Made-up raw lines, most of them malformed on purpose.
+    cases = [
+        (good, True),
+        (good + "\r", True),
+        (good + "_", True),
+        (good.replace("1,2_10,20", " 1, 2 ,_10,20,"), True),
+        ("", False),
+        (good[:40], False),
+        (good.replace("_3_2024", "_x3_2024"), False),
+        (good.replace("_null_-1_-1_", "_desk_lamp_-1_-1_"), False),
+        (good.replace("1,2_10,20", "1,a_10,20"), False),
+        (good.replace("2024-01-01 10:00:09", "2024-01-01 25:00:09"), False),
+        (good + "\r\r", False),
+    ]
+    lines = spark.createDataFrame([("f", i + 1, line) for i, (line, _) in enumerate(cases)],
+                                  "source_file string, line_no bigint, line string")
+    parsed = {r.line_no: r for r in action_source.parse_action_lines(lines).collect()}
+    rejected = {r.line_no: r.reason for r in action_source.action_line_rejects(lines).collect()}
+    for i, (_, ok) in enumerate(cases):
+        assert (i + 1 in parsed) == ok and (i + 1 in rejected) == (not ok), i
+    assert parsed[4].order_category_ids == [1, 2] and parsed[4].order_product_ids == [10, 20]
+    assert parsed[2].city_id == 1 and parsed[1].search_keyword is None
+    assert parsed[1].action_time == dt.datetime(2024, 1, 1, 10, 0, 9)
