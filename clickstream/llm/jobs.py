@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from clickstream.llm.line_dedup import drop_common_lines
 from clickstream.llm.mixing import mix_sources
+from clickstream.llm.storage import shared_path
+from clickstream.llm.token_files import read_token_files, token_checksums, write_token_files
+from clickstream.llm.tokens import default_tokenizer_path
 from clickstream.sources.tables import read_table
 
 
@@ -20,3 +23,10 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document enter the mix of sources."""
     return mix_sources(read_table(spark, base, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def token_file_checksums(spark: SparkSession, base: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write the corpus as token files, read them back, and give each document's place and checksum."""
+    folder = shared_path(spark, "token-files")
+    write_token_files(read_table(spark, base, "documents"), folder, tokenizer_path or default_tokenizer_path())
+    return token_checksums(read_token_files(spark, folder))
