@@ -90,6 +90,15 @@ def hashed_words(column: pa.Array, inside: np.ndarray = SPACED) -> Iterator[tupl
         yield first, hashes, np.searchsorted(starts, rows)
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, most: int) -> np.ndarray:
+    """Hashes of runs of words; none is longer than ``most``, which is part of the hash."""
+    padded = np.concatenate([words, np.zeros(most, np.uint64)])
+    total = lengths.astype(np.uint64)
+    for i in range(most):
+        total = total * np.uint64(_BASE) + np.where(lengths > i, padded[starts + i], np.uint64(0))
+    return mix(total)
+
+
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each row's runs of ``width`` words, and the rows' bounds in them.
 
@@ -98,14 +107,5 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
     counts = np.diff(bounds)
     found = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     out_bounds = np.concatenate([[0], np.cumsum(found)])
-    # Where each shingle starts, as an index into words.
-    at = np.arange(out_bounds[-1]) + np.repeat(bounds[:-1] - out_bounds[:-1], found)
-    length = np.repeat(np.minimum(counts, width), found)
-    padded = np.concatenate([words, np.zeros(width, np.uint64)])
-    total = length.astype(np.uint64)
-    for i in range(width):
-        part = padded[at + i]
-        if i:
-            part = np.where(length > i, part, np.uint64(0))
-        total = total * np.uint64(_BASE) + part
-    return mix(total), out_bounds
+    starts = np.arange(out_bounds[-1]) + np.repeat(bounds[:-1] - out_bounds[:-1], found)
+    return run_hashes(words, starts, np.repeat(np.minimum(counts, width), found), width), out_bounds

@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstream.llm.decontamination import find_contamination
 from clickstream.llm.line_dedup import drop_common_lines
 from clickstream.llm.mixing import mix_sources
+from clickstream.llm.ngram_join import similar_documents
+from clickstream.llm.quality import fit_quality_model, held_out, score_quality
 from clickstream.llm.storage import shared_path
 from clickstream.llm.token_files import read_token_files, token_checksums, write_token_files
 from clickstream.llm.tokens import default_tokenizer_path
 from clickstream.sources.tables import read_table
 
+#: Documents that score this much are good.
+GOOD = 0.7
+
 
 def common_lines(spark: SparkSession, base: str) -> DataFrame:
     """What is left of each document without the lines that many documents share."""
@@ -30,3 +36,24 @@ def token_file_checksums(spark: SparkSession, base: str, tokenizer_path: str | N
     folder = shared_path(spark, "token-files")
     write_token_files(read_table(spark, base, "documents"), folder, tokenizer_path or default_tokenizer_path())
     return token_checksums(read_token_files(spark, folder))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score every document by a model learned from the labelled ones that aren't held out."""
+    docs = read_table(spark, base, "documents")
+    model = fit_quality_model(docs, read_table(spark, base, "labels"))
+    return score_quality(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document is text of the benchmark, and of which items."""
+    found = find_contamination(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents are connected by near-equal sets of five-word shingles."""
+    return similar_documents(read_table(spark, base, "documents"))

@@ -73,7 +73,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("n")).select(
         "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shards_before"))
-    return rows.join(shards, "shard").select(
+    # One row for each file that a task wrote.
+    return rows.join(F.broadcast(shards), "shard").select(
         *[c for c in rows.columns if c not in ("shard", "shard_start")],
         (F.col("shards_before") + F.col("shard_start")).alias("start"))
 
