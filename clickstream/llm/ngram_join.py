@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstream.llm.components import connected_components
@@ -21,12 +21,15 @@ from clickstream.llm.storage import stored
 #: Shingles counted by one task at a time.
 GROUP_SHINGLES = 2_000_000
 #: A shingle in one of so many documents is common. Common shingles are last in
-#: every order and are neither gathered nor counted. There are at most so many
+#: every order and aren't gathered to be counted. There are at most so many
 #: times the mean number of shingles in a document.
 COMMON = 200
 #: The other orders differ from the first among shingles that are equally rare.
 ORDERS = 3
-_COMMON_CLASS = 31
+#: Bits of a rank below those that tell how rare a shingle is.
+_RARITY = np.uint64(57)
+#: See ``_links``.
+GROWTH = 16
 
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -39,7 +42,7 @@ def _shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 def _set_key(shingles: np.ndarray) -> int:
     """A hash of a set."""
-    return int(mix(np.array([np.bitwise_xor.reduce(mix(shingles)) + np.sum(shingles)], np.uint64)).view(np.int64)[0])
+    return int(mix(mix(shingles).sum(keepdims=True) ^ shingles.sum(keepdims=True)).view(np.int64)[0])
 
 
 def _summaries(texts: DataFrame, width: int) -> DataFrame:
@@ -97,22 +100,23 @@ def _dealt(texts: DataFrame, width: int, common: np.ndarray, groups: int) -> Dat
     return texts.select("text").mapInArrow(deal, "part long, owners array<long>, counts array<int>, shingles array<long>")
 
 
-def _shared_shingles(table: pa.Table) -> pa.Table:
-    """``set_key, shingles``: what each set of a group shares with others, as ranks.
+def _ranks(shingles: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Numbers that put rare shingles first; ``n`` sets have each. Half powers of two count as equally rare."""
+    rarity = np.minimum(2 * np.log2(n), 63).astype(np.uint64)
+    return (rarity << _RARITY) | (shingles >> (np.uint64(64) - _RARITY))
 
-    The highest bits of a rank tell how many sets have the shingle, so ranks
-    put rare shingles first.
-    """
+
+def _shared_shingles(table: pa.Table, common: np.ndarray, common_n: np.ndarray) -> pa.Table:
+    """``set_key, shingles``: what each set of a group shares with others, as ranks."""
     columns = [table.column(c).combine_chunks().flatten().to_numpy() for c in ("owners", "counts", "shingles")]
     owners, counts, shingles = columns[0], columns[1], columns[2].view(np.uint64)
-    common = table.column("part")[0].as_py() < 0
     # A set may come from several batches.
     once = np.zeros(len(owners), bool)
     once[np.unique(owners, return_index=True)[1]] = True
     shingles = shingles[np.repeat(once, counts)]
     owners = np.repeat(owners[once], counts[once])
-    if common:
-        rarity = np.full(len(shingles), _COMMON_CLASS, np.uint64)
+    if table.column("part")[0].as_py() < 0:
+        n = common_n[np.searchsorted(common, shingles)]
     else:
         order = np.argsort(shingles)
         shingles, owners = shingles[order], owners[order]
@@ -120,8 +124,7 @@ def _shared_shingles(table: pa.Table) -> pa.Table:
         n = np.diff(heads, append=len(shingles))
         n = np.repeat(n, n)
         shingles, owners, n = shingles[n > 1], owners[n > 1], n[n > 1]
-        rarity = np.minimum(np.log2(n), _COMMON_CLASS - 1).astype(np.uint64)
-    ranks = (rarity << np.uint64(58)) | (shingles >> np.uint64(6))
+    ranks = _ranks(shingles, n)
     order = np.argsort(owners, kind="stable")
     owners, ranks = owners[order], ranks[order]
     heads = np.flatnonzero(np.diff(owners, prepend=owners[:1] - 1))
@@ -129,6 +132,12 @@ def _shared_shingles(table: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(owners[heads]), lists], names=["set_key", "shingles"])
 
 
+def _reordered(ranks: np.ndarray, k: int) -> np.ndarray:
+    """Order ``k``: as before, but for another order among equally rare shingles."""
+    ranks = ranks.view(np.uint64)
+    return ((ranks >> _RARITY << _RARITY) | (mix(ranks + np.uint64(k)) >> (np.uint64(64) - _RARITY))).view(np.int64)
+
+
 def _first_elements(sets: DataFrame, percent: int) -> DataFrame:
     """Add ``first_0``, ``first_1``, ...: the elements of which similar sets share one, under each order."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +147,7 @@ def _first_elements(sets: DataFrame, percent: int) -> DataFrame:
                 ranks = ranks.values.to_numpy()
                 most = len(ranks) - -(-percent * n // 100) + 1
                 for k, first in enumerate(firsts):
-                    key = ranks if not k else (ranks >> 58 << 58) | (mix(ranks.view(np.uint64) + np.uint64(k)) >> np.uint64(6)).view(np.int64)
+                    key = ranks if not k else _reordered(ranks, k)
                     first.append(ranks[np.argpartition(key, most - 1)[:most]] if most < len(ranks) else ranks)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *[pa.array(f, pa.list_(pa.int64())) for f in firsts]],
@@ -163,43 +172,36 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """``node, component`` of the sets that are linked with others.
 
-    The sets with one first element in common are not all paired. In each round
-    one of them, the one with the fewest shingles of its own, is held against
-    the others that aren't connected to it yet, and then leaves. A thousand
-    copies of a text take one round. When few pairs are left, all are checked.
+    The sets with one first element in common are not all paired. At first one
+    of them, the one with the fewest shingles of its own, is held against the
+    others, and then leaves. A thousand copies of a text are connected by that.
+    While sets with a common element are still apart, ``GROWTH`` times as many
+    are held against the others in each round, until all have been.
     """
     lists = stored(sets.select(
         F.explode("first_0").alias("element"), "node", "n_shingles", (F.col("n_shingles") - F.size("shingles")).alias("own"),
         F.col("node").alias("component")), "first-elements")
-    links = None
+    components, pivots = sets.select("node", F.col("node").alias("component")).limit(0), 1
     while True:
-        # Elements whose sets are all connected have nothing left to find.
+        # Elements whose sets are all connected have nothing left to find, and of
+        # elements with the same sets one is enough.
         spread = lists.groupBy("element").agg(
             F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct("own", "node", "component", "n_shingles")).alias("pivot")).where("low < high")
-        open_lists = stored(lists.join(spread.select("element", "n", "pivot"), "element"), "open-lists")
-        members, pairs = open_lists.agg(F.count("*"), F.coalesce(F.sum((F.col("n") - 1) / 2), F.lit(0))).first()
-        if not members:
-            break
-        alike = (percent * F.greatest("x.n_shingles", "y.n_shingles") <= 100 * F.least("x.n_shingles", "y.n_shingles"))
-        x = open_lists.alias("x")
-        last = pairs <= 8 * members
-        if last:
-            candidates = x.join(open_lists.alias("y"), (F.col("x.element") == F.col("y.element")) & (F.col("x.node") < F.col("y.node"))
-                                & (F.col("x.component") != F.col("y.component")) & alike).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        else:
-            y = open_lists.select("*", F.col("pivot.n_shingles").alias("pivot_n"))
-            candidates = y.where((F.col("component") != F.col("pivot.component"))
-                                 & (percent * F.greatest("n_shingles", "pivot_n") <= 100 * F.least("n_shingles", "pivot_n"))) \
-                .select(F.col("pivot.node").alias("a"), F.col("node").alias("b"))
-        found = stored(_similar(candidates.distinct(), sets, percent), "links")
-        links = found if links is None else links.union(found)
-        if last:
-            break
-        components = stored(connected_components(links), "components")
-        lists = open_lists.where("node != pivot.node").select("element", "node", "n_shingles", "own").join(components, "node", "left") \
-            .withColumn("component", F.coalesce("component", "node"))
-    return connected_components(links) if links is not None else sets.select("node", F.col("node").alias("component")).limit(0)
+            F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("first")) \
+            .where("low < high").dropDuplicates(["members", "n", "first"]).select("element")
+        lists = stored(lists.join(spread, "element"), "open-lists")
+        if lists.isEmpty():
+            return components
+        central = Window.partitionBy("element").orderBy("own", "node")
+        held = stored(lists.withColumn("place", F.row_number().over(central)).where(F.col("place") <= pivots).drop("place"), "pivots")
+        candidates = lists.alias("x").join(held.alias("y"), (F.col("x.element") == F.col("y.element")) & (F.col("x.component") != F.col("y.component"))
+                                           & (percent * F.greatest("x.n_shingles", "y.n_shingles") <= 100 * F.least("x.n_shingles", "y.n_shingles"))) \
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        found = _similar(candidates.distinct(), sets, percent)
+        components = stored(connected_components(found.union(components)), "components")
+        lists = lists.join(held, ["element", "node"], "left_anti").drop("component").join(components, "node", "left") \
+            .select("element", "node", "n_shingles", "own", F.coalesce("component", "node").alias("component"))
+        pivots *= GROWTH
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -219,9 +221,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     documents, shingles = summaries.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     frequent = summaries.select(F.explode("frequent").alias("f")).groupBy("f.shingle").agg(F.sum("f.n").alias("n")) \
         .where(F.col("n") * COMMON >= max(documents, 10 * COMMON))
-    common = frequent.select("shingle").toArrow().column(0).to_numpy().view(np.uint64)
+    rows = frequent.toArrow()
+    order = np.argsort(rows.column("shingle").to_numpy().view(np.uint64))
+    common, common_n = rows.column("shingle").to_numpy().view(np.uint64)[order], rows.column("n").to_numpy()[order]
     groups = max(1, -(-shingles // GROUP_SHINGLES))
-    shared = _dealt(texts, width, common, groups).groupBy("part").applyInArrow(_shared_shingles, "set_key long, shingles array<long>")
+    shared = _dealt(texts, width, common, groups).groupBy("part").applyInArrow(
+        lambda table: _shared_shingles(table, common, common_n), "set_key long, shingles array<long>")
     distinct = summaries.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"))
     gathered = shared.groupBy("set_key").agg(F.flatten(F.collect_list("shingles")).alias("shingles"))
     # The others have too many shingles of their own.

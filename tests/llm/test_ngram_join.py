@@ -40,9 +40,10 @@ def edited(rng, text, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("seed,group", [(1, 2_000_000), (2, 3000)])
-def test_matches_all_pairs(make_docs, monkeypatch, seed, group):
+@pytest.mark.parametrize("seed,group,growth", [(1, 2_000_000, 16), (2, 3000, 2)])
+def test_matches_all_pairs(make_docs, monkeypatch, seed, group, growth):
     monkeypatch.setattr(ngram_join, "GROUP_SHINGLES", group)
+    monkeypatch.setattr(ngram_join, "GROWTH", growth)
     rng = random.Random(seed)
     passage = random_words(rng, 60, 10**6)
     texts = list(ODD_TEXTS) + ["one two three four", "One two\tthree four", "one two three four five"]

@@ -57,10 +57,11 @@ def test_gradients_match_small_changes():
         return -np.mean(labels * np.log(p) + (1 - labels) * np.log(1 - p))
 
     for name, gradient in model.gradients(x, bounds, labels).items():
-        weight, at = model.weights[name], (0,) * model.weights[name].ndim
+        weight = model.weights[name]
+        at = (0,) * weight.ndim
         change = []
         for step in (1e-5, -1e-5):
-            moved = weight.copy()
+            moved = np.array(weight)
             moved[at] += step
             model.weights[name] = moved
             change.append(loss())
