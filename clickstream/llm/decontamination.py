@@ -19,7 +19,7 @@ WINDOW = 10
 PLACES = 1 << 20
 
 
-def _place(terms: np.ndarray) -> np.ndarray:
+def place_of(terms: np.ndarray) -> np.ndarray:
     return (terms & np.uint64(PLACES - 1)).astype(np.int64)
 
 
@@ -27,7 +27,7 @@ def _texts(table: DataFrame, key: str) -> DataFrame:
     return table.select(F.col(key), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def _marked(places: DataFrame) -> np.ndarray:
+def marked_places(places: DataFrame) -> np.ndarray:
     """A table of the places that occur; at most ``PLACES`` rows reach the driver."""
     marked = np.zeros(PLACES, bool)
     marked[places.distinct().toArrow().column(0).to_numpy()] = True
@@ -61,7 +61,7 @@ def term_counts(docs: DataFrame, wanted: np.ndarray) -> np.ndarray:
         total = np.zeros(PLACES, np.int64)
         for batch in batches:
             for _, words, _ in hashed_words(batch.column("text"), ALPHANUMERIC):
-                places = _place(words)
+                places = place_of(words)
                 np.add.at(total, places[wanted[places]], 1)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["place", "n"])
@@ -81,7 +81,7 @@ def rarest_terms(windows: DataFrame, counts: np.ndarray) -> DataFrame:
         for batch in batches:
             rows = []
             for phrase, terms in zip(batch.column("phrase").to_pylist(), batch.column("terms").to_pylist()):
-                frequency = counts[_place(np.array(terms, np.int64).view(np.uint64))]
+                frequency = counts[place_of(np.array(terms, np.int64).view(np.uint64))]
                 order = np.argsort(frequency, kind="stable")[[0, min(1, len(terms) - 1)]].tolist()
                 rows += [(phrase, len(terms), terms[at], at, rank) for rank, at in enumerate(order)]
             columns = list(zip(*rows)) or [()] * 5
@@ -98,7 +98,7 @@ def positional_index(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, bounds in hashed_words(batch.column("text"), ALPHANUMERIC):
-                at = np.flatnonzero(wanted[_place(words)])
+                at = np.flatnonzero(wanted[place_of(words)])
                 row = np.searchsorted(bounds, at, "right") - 1
                 order = np.lexsort((at, words[at], row))
                 at, row = at[order], row[order]
@@ -181,9 +181,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
     """
     windows = stored(benchmark_windows(benchmark, width), "benchmark-windows")
     place = F.col("term").bitwiseAND(PLACES - 1)
-    counts = term_counts(docs, _marked(windows.select(F.explode("terms").alias("term")).select(place)))
+    counts = term_counts(docs, marked_places(windows.select(F.explode("terms").alias("term")).select(place)))
     rarest = stored(rarest_terms(windows, counts), "rarest-terms")
-    index = positional_index(docs, _marked(rarest.select(place)))
+    index = positional_index(docs, marked_places(rarest.select(place)))
     found = stored(_verified(docs, phrase_starts(index, rarest), width), "contamination")
     items = found.where("n_hit > 0").select("doc_id", F.explode("phrases").alias("phrase")).distinct() \
         .join(windows.select("phrase", F.col("item_id").cast("string").alias("item_id")), "phrase") \

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstream.llm.decontamination import find_contamination
+from clickstream.llm.fingerprints import compare_with_next
 from clickstream.llm.line_dedup import drop_common_lines
 from clickstream.llm.mixing import mix_sources
 from clickstream.llm.ngram_join import similar_documents
+from clickstream.llm.paragraph_dedup import repeated_paragraphs
+from clickstream.llm.pii import KINDS, find_personal_data
 from clickstream.llm.quality import fit_quality_model, held_out, score_quality
-from clickstream.llm.storage import shared_path
+from clickstream.llm.storage import shared_path, stored
+from clickstream.llm.token_counts import TokenTotals, changes, count_tokens
 from clickstream.llm.token_files import read_token_files, token_checksums, write_token_files
 from clickstream.llm.tokens import default_tokenizer_path
 from clickstream.sources.tables import read_table
@@ -57,3 +64,40 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Which documents are connected by near-equal sets of five-word shingles."""
     return similar_documents(read_table(spark, base, "documents"))
+
+
+def token_totals(spark: SparkSession, base: str, tokenizer_path: str | None = None, batches: int = 4) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, gathered from batches of documents."""
+    path = tokenizer_path or default_tokenizer_path()
+    counts = stored(count_tokens(read_table(spark, base, "documents"), path, os.path.basename(path)), "token-counts")
+    totals = TokenTotals(spark, shared_path(spark, "token-totals"))
+    for batch in range(batches):
+        totals.commit(str(batch), changes(counts.where(F.pmod("doc_id", F.lit(batches)) == batch)))
+    return totals.totals()
+
+
+def _of_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda span: span.kind == kind
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = find_personal_data(read_table(spark, base, "documents"))
+    plain = F.filter("found", lambda s: s.plain)
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id", *[F.size(F.filter(plain, _of_kind(k))).cast("long").alias(f"n_{k}") for k in KINDS],
+        F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def fingerprint_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's fingerprint, and its likeness to an edited copy and to the next document."""
+    return compare_with_next(read_table(spark, base, "documents"))
+
+
+def recurring_paragraphs(spark: SparkSession, base: str) -> DataFrame:
+    """Paragraphs that recur across documents, and which of them to remove."""
+    return repeated_paragraphs(read_table(spark, base, "documents"))
