@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstream.llm.components import connected_components
@@ -19,6 +19,7 @@ WIDTH = 5
 #: Two paragraphs with a similarity of 0.75 meet in one of the bands with a
 #: probability of 1 - (1 - 0.75^2)^6 = 0.993.
 BANDS, ROWS = 6, 2
+CENTRES = 16
 _SEEDS = np.random.default_rng(17).integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -66,9 +67,13 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 30, percent: int = 75)
 
     found = stored(texts.mapInArrow(sign, "doc_id long, line int, n_words int, key long, bands array<long>"), "paragraphs")
     # Word-for-word copies have one key and one row from here on.
-    banded = found.groupBy("key").agg(F.first("bands").alias("bands")).select("key", F.explode("bands").alias("band"))
-    # Paragraphs that collide are each held against one of them: another one in each band.
-    centres = banded.groupBy("band").agg(F.min(F.struct(F.xxhash64("key", "band"), "key"))["key"].alias("centre"), F.count("*").alias("n")).where("n > 1")
+    banded = stored(found.groupBy("key").agg(F.first("bands").alias("bands"), F.count("*").alias("copies"))
+                    .select("key", "copies", F.explode("bands").alias("band")), "paragraph-bands")
+    # Paragraphs that collide are held against the CENTRES most frequent of them;
+    # where no more collide, that is all pairs.
+    frequent = Window.partitionBy("band").orderBy(F.desc("copies"), F.xxhash64("key", "band"), "key")
+    centres = banded.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= CENTRES) \
+        .select("band", F.col("key").alias("centre"))
     pairs = stored(banded.join(centres, "band").where("key != centre").select(
         F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct(), "paragraph-pairs")
     wanted = marked_places(pairs.select(F.explode(F.array("a", "b")).alias("key")).select(F.col("key").bitwiseAND(PLACES - 1)))

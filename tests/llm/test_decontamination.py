@@ -49,7 +49,7 @@ def test_proximity_matches(spark, make_docs):
     benchmark = spark.createDataFrame([(1, "rare common common2 odd")], "item_id long, text string")
     docs = make_docs(["x rare common common2 odd", "rare common so common2 odd", "rare a b c d e f g odd", "common common2 common"])
     windows = dc.benchmark_windows(benchmark)
-    everything = dc._marked(windows.selectExpr("explode(terms) t").selectExpr(f"t & {dc.PLACES - 1}"))
+    everything = dc.marked_places(windows.selectExpr("explode(terms) t").selectExpr(f"t & {dc.PLACES - 1}"))
     rarest = dc.rarest_terms(windows, dc.term_counts(docs, everything))
     found = dc.phrase_starts(dc.positional_index(docs, everything), rarest, slack=2)
     assert sorted((r.doc_id, r.start, r.gap) for r in found.collect()) == [(0, 1, 0), (1, 0, 1)]
