@@ -65,9 +65,14 @@ def _list_elements(c) -> Column:
     )
 
 
-# A well-formed id list: integers separated by commas, white space and empty
-# elements allowed. Such lists take a lambda-free parsing path.
-_WELL_FORMED_LIST_RE = r"^\s*(?:-?[0-9]{1,18}\s*)?(?:,\s*(?:-?[0-9]{1,18}\s*)?)*\z"
+# What no well-formed id list holds: other characters, white space inside an
+# element, or a sign that doesn't start one. None of these patterns nests a
+# repetition, so lists may have any length.
+_MALFORMED_LIST_RE = r"[^-0-9,\s]|[-0-9]\s*-|-(?![0-9])|[0-9]\s+[0-9]"
+
+
+def _is_id_list(c) -> Column:
+    return ~_col(c).rlike(_MALFORMED_LIST_RE)
 
 
 def _fast_elements(c) -> Column:
@@ -77,7 +82,7 @@ def _fast_elements(c) -> Column:
 def list_size(c) -> Column:
     """Number of elements of a stored id list (0 for NULL, ``null`` or ``" , "``)."""
     c = _col(c)
-    return F.when(c.rlike(_WELL_FORMED_LIST_RE), F.size(_fast_elements(c))).otherwise(F.size(_list_elements(c)))
+    return F.when(_is_id_list(c), F.size(_fast_elements(c))).otherwise(F.size(_list_elements(c)))
 
 
 def id_list(c) -> Column:
@@ -91,7 +96,7 @@ def id_list(c) -> Column:
     slow = F.filter(F.transform(_list_elements(c), lambda x: x.try_cast("bigint")), lambda x: x.isNotNull())
     return (
         F.when(c.isNull(), F.array().cast(ARRAY_OF_LONGS))
-        .when(c.rlike(_WELL_FORMED_LIST_RE), _fast_elements(c).cast(ARRAY_OF_LONGS))
+        .when(_is_id_list(c), F.array_compact(_fast_elements(c).try_cast(ARRAY_OF_LONGS)))
         .otherwise(slow)
     )
 
@@ -104,10 +109,10 @@ def text_id_list(c) -> tuple[Column, Column]:
     an integer.
     """
     c = _col(c)
-    ok = (c == "null") | c.rlike(_WELL_FORMED_LIST_RE)
-    value = F.when(c == "null", F.lit(None).cast(ARRAY_OF_LONGS)).otherwise(
-        _fast_elements(c).try_cast(ARRAY_OF_LONGS)
-    )
+    elements = _fast_elements(c).try_cast(ARRAY_OF_LONGS)
+    # Elements beyond the range of BIGINT become NULL.
+    ok = (c == "null") | (_is_id_list(c) & ~F.coalesce(F.exists(elements, lambda x: x.isNull()), F.lit(True)))
+    value = F.when(c == "null", F.lit(None).cast(ARRAY_OF_LONGS)).otherwise(elements)
     return value, ok
 
 

@@ -58,11 +58,17 @@ def annotate_profile_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     age_num = F.try_variant_get(F.col("_v"), "$.age", "decimal(38,10)")
     user_v = F.variant_get(F.col("_v"), "$.username", "variant")
     is_number = age_kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | age_kind.startswith("DECIMAL")
-    whole = F.when(is_number & (age_num == F.floor(age_num)), age_num.try_cast("bigint"))
+    # The decimal is rounded; its text shows a smaller fraction.
+    fraction = F.variant_get(age_v, "$", "string").rlike(r"^[^eE]*\.[0-9]*[1-9][^eE]*\z")
+    whole = F.when(is_number & ~fraction & (age_num == F.floor(age_num)), age_num.try_cast("bigint"))
+    # A parser stops after the first value; inside brackets, nothing may follow it.
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = in_list.isNotNull() & F.variant_get(in_list, "$[1]", "variant").isNull() \
+        & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
     reason = (
         F.when(F.col("_v").isNull(), F.lit("not JSON"))
         .when(~kind.startswith("OBJECT"), F.lit("not a JSON object"))
-        .when(~F.regexp_replace(text, r"\s+\z", "").endswith("}"), F.lit("text after the object"))
+        .when(~alone, F.lit("text after the object"))
     )
     return lines.withColumn("_v", v).select(
         "*",

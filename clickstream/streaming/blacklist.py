@@ -66,7 +66,10 @@ def process_batch(batch: DataFrame, epoch: int, tables: VersionedTables, thresho
         clicks = (
             annotated.where(F.col("reason").isNull())
             .withColumn("batch_id", batch_of("broker_ts", batch_seconds))
-            .join(banned_before.select("userid"), "userid", "left_anti")
+            .alias("c")
+            # A ban ends a user's clicks after the banning batch, the rest of
+            # which may arrive in a later micro-batch.
+            .join(banned_before.alias("b"), F.expr("c.userid = b.userid AND c.batch_id > b.banned_batch"), "left_anti")
         )
         deltas = (
             clicks.groupBy("batch_id", *USER_AD_KEY).agg(F.count(F.lit(1)).alias("n"))
