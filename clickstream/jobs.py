@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstream.plans import ads, funnel, logs, products, promotions, sessions, words
+from clickstream.plans import ads, funnel, logs, products, promotions, sessions, users, words
 from clickstream.sources import actions as action_source
 from clickstream.sources import ads as ad_source
 from clickstream.sources import logs as log_source
@@ -182,7 +182,8 @@ def action_line_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_funnel_log(spark: SparkSession, base: str) -> DataFrame:
-    return funnel.category_funnel_from_lines(_action_lines(spark, base))
+    """Write the rejected lines and the ranking to a fresh folder, and return the written ranking."""
+    return funnel.run_category_funnel_log(_action_lines(spark, base), _run_folder(spark, "category_funnel_log"))
 
 
 # ------------------------------------------------------------------ ad clicks
@@ -315,15 +316,32 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
-def ad_blacklist(spark: SparkSession, base: str) -> DataFrame:
-    """Replay the ad-click topic through the streaming blacklist job and return
-    its stored user-ad totals."""
+def _run_blacklist(spark: SparkSession, base: str) -> str:
+    """Replay the ad-click topic through the streaming blacklist job; returns its state folder."""
     run = _run_folder(spark, "ad_blacklist")
     query = blacklist_stream.start_ad_blacklist(
         table_stream(spark, base, "ad_events"), f"{run}/state", f"{run}/checkpoint", available_now=True
     )
     query.awaitTermination()
-    return blacklist_stream.user_ad_totals(spark, f"{run}/state")
+    return f"{run}/state"
+
+
+def ad_blacklist(spark: SparkSession, base: str) -> DataFrame:
+    """The user-ad totals that the streaming blacklist job stores."""
+    return blacklist_stream.user_ad_totals(spark, _run_blacklist(spark, base))
+
+
+def blacklist_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """The malformed messages that the streaming blacklist job set aside."""
+    return blacklist_stream.rejected_messages(spark, _run_blacklist(spark, base))
+
+
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    return users.user_retention(_actions(spark, base))
+
+
+def unpaid_orders(spark: SparkSession, base: str) -> DataFrame:
+    return users.unpaid_orders(_actions(spark, base))
 
 
 def stream_word_count(spark: SparkSession, base: str) -> DataFrame:

@@ -5,12 +5,6 @@ from clickstream.operators.intervals import (
     merge_intervals,
     running_max_before,
 )
-from clickstream.operators.partitions import (
-    map_partitions,
-    partition_arrays,
-    partition_max,
-    tag_partition,
-)
 from clickstream.operators.ranking import (
     histogram_by_key,
     sorted_values_by_key,
@@ -32,14 +26,10 @@ __all__ = [
     "histogram_by_key",
     "insert_if_absent",
     "lookup_with_default",
-    "map_partitions",
     "merge_intervals",
     "ordered_successors",
-    "partition_arrays",
-    "partition_max",
     "running_max_before",
     "sorted_values_by_key",
-    "tag_partition",
     "top_k",
     "top_k_array",
     "upsert_add",

@@ -159,7 +159,7 @@ def category_funnel_from_lines(lines: DataFrame) -> DataFrame:
     return category_funnel(parsed_lines_as_actions(parse_action_lines(lines)))
 
 
-def run_category_funnel_log(lines: DataFrame, output_dir: str, mode: str = "overwrite") -> DataFrame:
+def run_category_funnel_log(lines: DataFrame, output_dir: str, mode: str = "errorifexists") -> DataFrame:
     """The log job: parse raw action lines, write the quarantined lines to
     ``<output_dir>/rejects`` and the ranking to ``<output_dir>/category_ranking``
     (Parquet), and return the ranking as read back from the written table."""

@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from clickstream.operators import insert_if_absent
 from clickstream.plans.ads import BAN_THRESHOLD, BLACKLIST_BATCH_SECONDS, USER_AD_KEY, batch_of
@@ -50,6 +50,10 @@ AREA_CITY_AD_COUNT_SCHEMA = StructType([
     StructField("adid", StringType()), StructField("n", LongType()),
 ])
 BLACK_LIST_SCHEMA = StructType([StructField("userid", StringType()), StructField("banned_batch", LongType())])
+REJECTS_SCHEMA = StructType([
+    StructField("partition", IntegerType()), StructField("offset", LongType()),
+    StructField("value", StringType()), StructField("reason", StringType()),
+])
 
 
 def process_batch(batch: DataFrame, epoch: int, tables: VersionedTables, threshold: int = BAN_THRESHOLD,
@@ -146,9 +150,10 @@ def black_list(spark: SparkSession, state_root: str) -> DataFrame:
     return VersionedTables(spark, state_root).read(BLACK_LIST, BLACK_LIST_SCHEMA)
 
 
-def purge_banned(totals: DataFrame, banned: DataFrame) -> DataFrame:
-    """Delete every counter of a blacklisted user."""
-    return totals.join(banned.select("userid"), "userid", "left_anti")
+def rejected_messages(spark: SparkSession, state_root: str) -> DataFrame:
+    """Malformed messages with a short reason, as the job stored them."""
+    return VersionedTables(spark, state_root).read(REJECTS, REJECTS_SCHEMA)
+
 
 
 def stream_user_ad_totals(clicks: DataFrame) -> DataFrame:
