@@ -11,10 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstream.llm.components import connected_components
+from clickstream.llm.components import components_of_similar
 from clickstream.llm.hashing import hashed_words, mix, shingle_hashes
 from clickstream.llm.storage import stored
 
@@ -28,8 +28,10 @@ COMMON = 200
 ORDERS = 3
 #: Bits of a rank below those that tell how rare a shingle is.
 _RARITY = np.uint64(57)
-#: See ``_links``.
+#: See ``components_of_similar``.
 GROWTH = 16
+#: Words of 64 bits that sum up a set for a first comparison.
+BIT_WORDS = 4
 
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -72,32 +74,46 @@ def _summaries(texts: DataFrame, width: int) -> DataFrame:
         summarise, "doc_id long, n_shingles long, set_key long, frequent array<struct<shingle:bigint,n:bigint>>"), "shingle-sets")
 
 
-def _dealt(texts: DataFrame, width: int, common: np.ndarray, groups: int) -> DataFrame:
-    """Every set once for each batch, its shingles dealt over groups by value.
+def _packed(part: np.ndarray, owners: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
+    """One row ``part, owners, counts, shingles`` for each part.
 
-    Rows are ``part, owners, counts, shingles``: ``counts[i]`` shingles belong
-    to the set ``owners[i]``. Parts below 0 hold common shingles.
+    ``counts[i]`` of its shingles belong to the set ``owners[i]``. The given
+    shingles of a set are next to each other.
     """
+    order = np.argsort(part, kind="stable")
+    part, owners, shingles = part[order], owners[order], shingles[order]
+    opens = np.ones(len(part), bool)
+    opens[1:] = part[1:] != part[:-1]
+    starts = np.append(np.flatnonzero(opens), len(part))
+    opens[1:] |= owners[1:] != owners[:-1]
+    heads = np.append(np.flatnonzero(opens), len(part))
+    bounds = pa.array(np.searchsorted(heads, starts).astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part[starts[:-1]]), pa.ListArray.from_arrays(bounds, pa.array(owners[heads[:-1]])),
+         pa.ListArray.from_arrays(bounds, pa.array(np.diff(heads).astype(np.int32))),
+         pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(shingles.view(np.int64)))], names=["part", "owners", "counts", "shingles"])
+
+
+PACKED = "part long, owners array<long>, counts array<int>, shingles array<long>"
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return tuple(table.column(c).combine_chunks().flatten().to_numpy() for c in ("owners", "counts", "shingles"))
+
+
+def _dealt(texts: DataFrame, width: int, common: np.ndarray, groups: int) -> DataFrame:
+    """Every set once for each batch, its shingles dealt over groups by value. Parts below 0 hold common shingles."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             sets = {_set_key(s): s for s in _shingle_sets(batch.column("text"), width) if len(s)}
             if not sets:
                 continue
-            owners, sizes = np.array(list(sets), np.int64), [len(s) for s in sets.values()]
-            shingles, owner = np.concatenate(list(sets.values())), np.repeat(np.arange(len(sizes)), sizes)
+            owners, shingles = np.array(list(sets), np.int64), np.concatenate(list(sets.values()))
             part = ((shingles >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
             part[np.isin(shingles, common)] = -1 - (owners[0] + number) % groups
-            order = np.argsort(part, kind="stable")
-            part, shingles, owner = part[order], shingles[order], owner[order]
-            cuts = np.flatnonzero(np.diff(part, prepend=part[0] - 1, append=part[-1] + 1))
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                heads = np.flatnonzero(np.diff(owner[a:b], prepend=-1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(part[a])]), pa.array([owners[owner[a:b][heads]]]),
-                     pa.array([np.diff(heads, append=b - a).astype(np.int32)]), pa.array([shingles[a:b].view(np.int64)])],
-                    names=["part", "owners", "counts", "shingles"])
+            yield _packed(part, np.repeat(owners, [len(s) for s in sets.values()]), shingles)
 
-    return texts.select("text").mapInArrow(deal, "part long, owners array<long>, counts array<int>, shingles array<long>")
+    return texts.select("text").mapInArrow(deal, PACKED)
 
 
 def _ranks(shingles: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -106,10 +122,10 @@ def _ranks(shingles: np.ndarray, n: np.ndarray) -> np.ndarray:
     return (rarity << _RARITY) | (shingles >> (np.uint64(64) - _RARITY))
 
 
-def _shared_shingles(table: pa.Table, common: np.ndarray, common_n: np.ndarray) -> pa.Table:
-    """``set_key, shingles``: what each set of a group shares with others, as ranks."""
-    columns = [table.column(c).combine_chunks().flatten().to_numpy() for c in ("owners", "counts", "shingles")]
-    owners, counts, shingles = columns[0], columns[1], columns[2].view(np.uint64)
+def _shared_shingles(table: pa.Table, common: np.ndarray, common_n: np.ndarray, groups: int) -> pa.Table:
+    """What each set of a group shares with others, as ranks, dealt over groups by set."""
+    owners, counts, shingles = _unpacked(table)
+    shingles = shingles.view(np.uint64)
     # A set may come from several batches.
     once = np.zeros(len(owners), bool)
     once[np.unique(owners, return_index=True)[1]] = True
@@ -124,11 +140,19 @@ def _shared_shingles(table: pa.Table, common: np.ndarray, common_n: np.ndarray)
         n = np.diff(heads, append=len(shingles))
         n = np.repeat(n, n)
         shingles, owners, n = shingles[n > 1], owners[n > 1], n[n > 1]
-    ranks = _ranks(shingles, n)
+    order = np.argsort(owners, kind="stable")
+    part = (mix(owners.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+    return pa.Table.from_batches([_packed(part[order], owners[order], _ranks(shingles, n)[order])])
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """``set_key, shingles``: a group's sets, each in one row."""
+    owners, counts, ranks = _unpacked(table)
+    owners = np.repeat(owners, counts)
     order = np.argsort(owners, kind="stable")
     owners, ranks = owners[order], ranks[order]
     heads = np.flatnonzero(np.diff(owners, prepend=owners[:1] - 1))
-    lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(owners)).astype(np.int32)), pa.array(ranks.view(np.int64)))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(owners)).astype(np.int32)), pa.array(ranks))
     return pa.Table.from_arrays([pa.array(owners[heads]), lists], names=["set_key", "shingles"])
 
 
@@ -139,22 +163,29 @@ def _reordered(ranks: np.ndarray, k: int) -> np.ndarray:
 
 
 def _first_elements(sets: DataFrame, percent: int) -> DataFrame:
-    """Add ``first_0``, ``first_1``, ...: the elements of which similar sets share one, under each order."""
+    """Add ``first_0``, ``first_1``, ...: the elements of which similar sets share one, under each order.
+
+    ``bits`` tell for each residue whether an odd number of elements has it. Two
+    sets differ in at least as many elements as their ``bits`` do in places.
+    """
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             firsts: list[list[np.ndarray]] = [[] for _ in range(ORDERS)]
+            bits = []
             for n, ranks in zip(batch.column("n_shingles").to_pylist(), batch.column("shingles")):
                 ranks = ranks.values.to_numpy()
+                odd = np.bincount(ranks & (64 * BIT_WORDS - 1), minlength=64 * BIT_WORDS) & 1
+                bits.append(np.packbits(odd.astype(bool)).view(np.int64))
                 most = len(ranks) - -(-percent * n // 100) + 1
                 for k, first in enumerate(firsts):
                     key = ranks if not k else _reordered(ranks, k)
                     first.append(ranks[np.argpartition(key, most - 1)[:most]] if most < len(ranks) else ranks)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *[pa.array(f, pa.list_(pa.int64())) for f in firsts]],
-                names=[*batch.schema.names, *[f"first_{k}" for k in range(ORDERS)]])
+                [*batch.columns, *[pa.array(f, pa.list_(pa.int64())) for f in [bits, *firsts]]],
+                names=[*batch.schema.names, "bits", *[f"first_{k}" for k in range(ORDERS)]])
 
     extra = ", ".join(f"first_{k} array<long>" for k in range(ORDERS))
-    return sets.mapInArrow(choose, f"node long, n_shingles long, shingles array<long>, {extra}")
+    return sets.mapInArrow(choose, f"node long, n_shingles long, shingles array<long>, bits array<long>, {extra}")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -172,36 +203,20 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """``node, component`` of the sets that are linked with others.
 
-    The sets with one first element in common are not all paired. At first one
-    of them, the one with the fewest shingles of its own, is held against the
-    others, and then leaves. A thousand copies of a text are connected by that.
-    While sets with a common element are still apart, ``GROWTH`` times as many
-    are held against the others in each round, until all have been.
+    Sets with few shingles of their own come first among those they are held against.
     """
-    lists = stored(sets.select(
-        F.explode("first_0").alias("element"), "node", "n_shingles", (F.col("n_shingles") - F.size("shingles")).alias("own"),
-        F.col("node").alias("component")), "first-elements")
-    components, pivots = sets.select("node", F.col("node").alias("component")).limit(0), 1
-    while True:
-        # Elements whose sets are all connected have nothing left to find, and of
-        # elements with the same sets one is enough.
-        spread = lists.groupBy("element").agg(
-            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-            F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("first")) \
-            .where("low < high").dropDuplicates(["members", "n", "first"]).select("element")
-        lists = stored(lists.join(spread, "element"), "open-lists")
-        if lists.isEmpty():
-            return components
-        central = Window.partitionBy("element").orderBy("own", "node")
-        held = stored(lists.withColumn("place", F.row_number().over(central)).where(F.col("place") <= pivots).drop("place"), "pivots")
-        candidates = lists.alias("x").join(held.alias("y"), (F.col("x.element") == F.col("y.element")) & (F.col("x.component") != F.col("y.component"))
-                                           & (percent * F.greatest("x.n_shingles", "y.n_shingles") <= 100 * F.least("x.n_shingles", "y.n_shingles"))) \
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-        found = _similar(candidates.distinct(), sets, percent)
-        components = stored(connected_components(found.union(components)), "components")
-        lists = lists.join(held, ["element", "node"], "left_anti").drop("component").join(components, "node", "left") \
-            .select("element", "node", "n_shingles", "own", F.coalesce("component", "node").alias("component"))
-        pivots *= GROWTH
+    lists = sets.select(F.explode("first_0").alias("element"), "node", "n_shingles", (F.col("n_shingles") - F.size("shingles")).alias("own"),
+                        *[F.get("bits", F.lit(k)).alias(f"bits_{k}") for k in range(BIT_WORDS)])
+
+    def possible(x: str, y: str) -> Column:
+        """Neither the sizes nor the bits show that too many shingles differ."""
+        a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+        differ = F.col(f"{x}.own") + F.col(f"{y}.own")
+        for k in range(BIT_WORDS):
+            differ += F.bit_count(F.col(f"{x}.bits_{k}").bitwiseXOR(F.col(f"{y}.bits_{k}")))
+        return (percent * F.greatest(a, b) <= 100 * F.least(a, b)) & ((100 + percent) * differ <= (100 - percent) * (a + b))
+
+    return components_of_similar(lists, ["own"], lambda pairs: _similar(pairs, sets, percent), possible, GROWTH)
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -226,9 +241,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     common, common_n = rows.column("shingle").to_numpy().view(np.uint64)[order], rows.column("n").to_numpy()[order]
     groups = max(1, -(-shingles // GROUP_SHINGLES))
     shared = _dealt(texts, width, common, groups).groupBy("part").applyInArrow(
-        lambda table: _shared_shingles(table, common, common_n), "set_key long, shingles array<long>")
+        lambda table: _shared_shingles(table, common, common_n, groups), PACKED)
     distinct = summaries.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"))
-    gathered = shared.groupBy("set_key").agg(F.flatten(F.collect_list("shingles")).alias("shingles"))
+    gathered = shared.groupBy("part").applyInArrow(_gathered, "set_key long, shingles array<long>")
     # The others have too many shingles of their own.
     possible = gathered.join(distinct, "set_key").where(100 * F.size("shingles") >= percent * F.col("n_shingles"))
     sets = stored(_first_elements(possible.select("node", "n_shingles", "shingles"), percent), "shared-shingles")
