@@ -7,10 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstream.llm.components import connected_components
+from clickstream.llm.components import components_of_similar
 from clickstream.llm.decontamination import PLACES, marked_places, place_of
 from clickstream.llm.hashing import hashed_words, mix, shingle_hashes
 from clickstream.llm.storage import stored
@@ -19,7 +19,6 @@ WIDTH = 5
 #: Two paragraphs with a similarity of 0.75 meet in one of the bands with a
 #: probability of 1 - (1 - 0.75^2)^6 = 0.993.
 BANDS, ROWS = 6, 2
-CENTRES = 16
 _SEEDS = np.random.default_rng(17).integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -66,17 +65,12 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 30, percent: int = 75)
                     names=["doc_id", "line", "n_words", "key", "bands"])
 
     found = stored(texts.mapInArrow(sign, "doc_id long, line int, n_words int, key long, bands array<long>"), "paragraphs")
-    # Word-for-word copies have one key and one row from here on.
-    banded = stored(found.groupBy("key").agg(F.first("bands").alias("bands"), F.count("*").alias("copies"))
-                    .select("key", "copies", F.explode("bands").alias("band")), "paragraph-bands")
-    # Paragraphs that collide are held against the CENTRES most frequent of them;
-    # where no more collide, that is all pairs.
-    frequent = Window.partitionBy("band").orderBy(F.desc("copies"), F.xxhash64("key", "band"), "key")
-    centres = banded.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= CENTRES) \
-        .select("band", F.col("key").alias("centre"))
-    pairs = stored(banded.join(centres, "band").where("key != centre").select(
-        F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct(), "paragraph-pairs")
-    wanted = marked_places(pairs.select(F.explode(F.array("a", "b")).alias("key")).select(F.col("key").bitwiseAND(PLACES - 1)))
+    # Word-for-word copies have one key and one row from here on. Bands with one key have nothing to compare.
+    banded = stored(found.groupBy("key").agg(F.first("bands").alias("bands"), (-F.count("*")).alias("order"))
+                    .select(F.col("key").alias("node"), "order", F.explode("bands").alias("element")), "paragraph-bands")
+    meeting = banded.groupBy("element").agg(F.count("*").alias("n")).where("n > 1").select("element")
+    banded = stored(banded.join(meeting, "element"), "meeting-paragraphs")
+    wanted = marked_places(banded.select(F.col("node").bitwiseAND(PLACES - 1)))
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,11 +82,15 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 30, percent: int = 75)
                     names=["key", "shingles"])
 
     sets = stored(texts.mapInArrow(spell_out, "key long, shingles array<long>").groupBy("key").agg(F.first("shingles").alias("shingles")), "paragraph-shingles")
-    shared = F.size(F.array_intersect("x", "y"))
-    alike = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a") \
-        .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b") \
-        .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
-    groups = connected_components(alike)
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        shared = F.size(F.array_intersect("x", "y"))
+        return pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a") \
+            .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b") \
+            .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+
+    # The most frequent paragraphs of a band are held against the others first.
+    groups = components_of_similar(banded, ["order"], similar, lambda x, y: F.lit(True))
     placed = found.select("doc_id", "line", "n_words", "key").distinct().join(groups.withColumnRenamed("node", "key"), "key", "left") \
         .withColumn("component", F.coalesce("component", "key"))
     firsts = placed.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first")).where("n > 1")

@@ -24,3 +24,18 @@ def test_finds_copies_and_near_copies_only(make_docs):
     assert len(found & expected) > 0.9 * len(expected)
     assert len(repeated_paragraphs(docs.union(docs)).collect()) == len(rows)
     assert repeated_paragraphs(docs.limit(0)).collect() == []
+
+
+def test_many_different_paragraphs_that_begin_alike(make_docs):
+    """Pairs of near copies stay whole among many paragraphs that share a passage."""
+    rng = random.Random(8)
+    passage, texts = random_words(rng, 60, 10**6), []
+    for i in range(60):
+        words = f"{passage} {random_words(rng, 60, 10**6)}".split(" ")
+        texts.append(" ".join(words))
+        words[100] = "changed%d" % i
+        texts.append(" ".join(words))
+    found = {(r.doc_id, r.first_doc) for r in repeated_paragraphs(make_docs(texts)).collect()}
+    wanted = {(i, i - i % 2) for i in range(120)}
+    assert found <= wanted
+    assert len(found) > 0.95 * len(wanted)
