@@ -49,6 +49,9 @@ AREA_CITY_AD_COUNT_SCHEMA = StructType([
     StructField("dt", DateType()), StructField("area", StringType()), StructField("city", StringType()),
     StructField("adid", StringType()), StructField("n", LongType()),
 ])
+#: After so many micro-batches, what they stored is merged.
+SNAPSHOT_EVERY = 100
+
 BLACK_LIST_SCHEMA = StructType([StructField("userid", StringType()), StructField("banned_batch", LongType())])
 REJECTS_SCHEMA = StructType([
     StructField("partition", IntegerType()), StructField("offset", LongType()),
@@ -56,11 +59,25 @@ REJECTS_SCHEMA = StructType([
 ])
 
 
+def _merge_earlier_batches(tables: VersionedTables, epoch: int) -> None:
+    """Keep one row per counter and user of what all batches before ``epoch`` stored."""
+    for table, schema, partition_by in (
+        (USER_AD_COUNT, USER_AD_COUNT_SCHEMA, ("dt",)), (AREA_CITY_AD_COUNT, AREA_CITY_AD_COUNT_SCHEMA, ("dt",)),
+        (BLACK_LIST, BLACK_LIST_SCHEMA, ()),
+    ):
+        rows = tables.read(table, schema, before=epoch)
+        if "n" in rows.columns:
+            rows = rows.groupBy(*[c for c in rows.columns if c != "n"]).agg(F.sum("n").alias("n"))
+        tables.write_snapshot(table, epoch, rows, partition_by)
+
+
 def process_batch(batch: DataFrame, epoch: int, tables: VersionedTables, threshold: int = BAN_THRESHOLD,
                   batch_seconds: int = BLACKLIST_BATCH_SECONDS) -> None:
     """Apply one micro-batch of raw messages to the state tables."""
     if tables.is_committed(epoch):
         return
+    if epoch and epoch % SNAPSHOT_EVERY == 0:
+        _merge_earlier_batches(tables, epoch)
     annotated = annotate_ad_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables.write(REJECTS, epoch,
@@ -155,7 +172,6 @@ def rejected_messages(spark: SparkSession, state_root: str) -> DataFrame:
     return VersionedTables(spark, state_root).read(REJECTS, REJECTS_SCHEMA)
 
 
-
 def stream_user_ad_totals(clicks: DataFrame) -> DataFrame:
     """Unfiltered running totals per (dt, userid, adid) as a streaming
     aggregation with Spark-managed, checkpointed state (no watermark: late

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickstream.plans import ads, words
@@ -28,21 +29,19 @@ def file_stream(spark, folder, schema, files_per_batch=1):
         .option("recursiveFileLookup", "true").parquet(folder)
 
 
-def test_blacklist_over_three_micro_batches_with_restart(spark, tmp_path):
-    msgs = blacklist_clicks(spark).withColumn("_b", F.col("broker_ts"))
-    src = tmp_path / "src"
-    src.mkdir()
-    write_batches(msgs, str(src), "_b")
-    schema = blacklist_clicks(spark).schema
-    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-
-    # First run stops after one micro-batch; the restart resumes from the checkpoint.
-    q = blacklist.start_ad_blacklist(file_stream(spark, str(src), schema), state, ckpt, available_now=False)
-    q.processAllAvailable()
-    q.stop()
-    q = blacklist.start_ad_blacklist(file_stream(spark, str(src), schema), state, ckpt, available_now=True)
-    q.awaitTermination()
+def run_with_restart(start, msgs, column, tmp_path):
+    """Process the first batch and stop; then restart from the checkpoint for the others. Returns the state folder."""
+    schema, src, state = msgs.schema, tmp_path / "src", str(tmp_path / "state")
+    batches = msgs.withColumn("_b", F.col(column))
+    first = batches.agg(F.min("_b")).first()[0]
+    for folder, part in (("a", batches.where(F.col("_b") == first)), ("b", batches.where(F.col("_b") > first))):
+        write_batches(part, str(src / folder), "_b")
+        start(file_stream(msgs.sparkSession, str(src), schema), state, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+    return state
 
+
+def test_blacklist_over_three_micro_batches_with_restart(spark, tmp_path):
+    state = run_with_restart(blacklist.start_ad_blacklist, blacklist_clicks(spark), "broker_ts", tmp_path)
     clicks = parse_ad_messages(blacklist_clicks(spark), extra=("broker_ts",))
     want = ads.ad_blacklist_totals(clicks)
     assert as_multiset(blacklist.user_ad_totals(spark, state).collect()) == as_multiset(want.collect())
@@ -64,6 +63,59 @@ def test_blacklist_batch_replay_changes_nothing(spark, tmp_path):
     assert as_multiset(kept.collect()) == as_multiset(ads.area_city_ad_daily_totals(clicks).collect())
 
 
+def batches_of(msgs):
+    times = sorted(r[0] for r in msgs.select("broker_ts").distinct().collect())
+    return [msgs.where(F.col("broker_ts") == t) for t in times]
+
+
+def test_blacklist_after_a_crash_before_the_commit(spark, tmp_path, monkeypatch):
+    msgs = blacklist_clicks(spark)
+    tables = VersionedTables(spark, str(tmp_path / "state"))
+    for epoch, batch in enumerate(batches_of(msgs)):
+        with monkeypatch.context() as patched:
+            patched.setattr(tables, "commit", lambda epoch: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                blacklist.process_batch(batch, epoch, tables)
+        blacklist.process_batch(batch, epoch, tables)
+    want = ads.ad_blacklist_totals(parse_ad_messages(msgs, extra=("broker_ts",)))
+    assert as_multiset(blacklist.user_ad_totals(spark, tables.root).collect()) == as_multiset(want.collect())
+
+
+def test_snapshots_change_no_totals(spark, tmp_path, monkeypatch):
+    msgs, stored = blacklist_clicks(spark), []
+    for every in (1, 2, 100):
+        monkeypatch.setattr(blacklist, "SNAPSHOT_EVERY", every)
+        tables = VersionedTables(spark, str(tmp_path / str(every)))
+        for epoch, batch in enumerate(batches_of(msgs)):
+            blacklist.process_batch(batch, epoch, tables)
+        stored.append([as_multiset(read(spark, tables.root).collect()) for read in (
+            blacklist.user_ad_totals, blacklist.area_city_ad_totals, blacklist.black_list, blacklist.rejected_messages)])
+    assert stored[0] == stored[1] == stored[2]
+
+
+def test_a_batch_reads_the_snapshot_and_what_came_since(spark, tmp_path):
+    tables = VersionedTables(spark, str(tmp_path))
+    schema = spark.range(0).schema
+    for epoch in range(6):
+        tables.write("t", epoch, spark.range(epoch, epoch + 1))
+        tables.commit(epoch)
+    tables.write_snapshot("t", 4, spark.range(4))
+    read = tables.read("t", schema, before=6)
+    assert sorted(r.id for r in read.collect()) == list(range(6))
+    assert not any("epoch=3" in f for f in read.inputFiles())
+    assert sorted(r.id for r in tables.read("t", schema, before=3).collect()) == [0, 1, 2]
+
+
+def test_word_count_restart(spark, tmp_path):
+    # Made-up messages in three logical batches.
+    data = [(0, i, f"2024-01-01 00:00:{5 * i:02d}", "a b " * (i + 1)) for i in range(3)]
+    msgs = spark.createDataFrame(data, "partition int, offset bigint, ts string, value string") \
+        .withColumn("broker_ts", F.col("ts").cast("timestamp")).drop("ts")
+    state = run_with_restart(word_stream.start_stream_word_count, msgs, "broker_ts", tmp_path)
+    assert as_multiset(word_stream.batch_word_counts(spark, state).collect()) == as_multiset(words.batch_word_count(msgs).collect())
+    assert len(VersionedTables(spark, state).committed()) == 3
+
+
 def test_word_count_stream_is_per_batch(spark, tmp_path):
     # Made-up messages in two logical batches (broker time // 5 s).
     data = [(0, 0, "2024-01-01 00:00:01", "a a b"), (0, 1, "2024-01-01 00:00:06", "a")]
