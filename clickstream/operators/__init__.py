@@ -1,6 +1,7 @@
 """Reusable DataFrame operators built from Spark's relational primitives."""
 
 from clickstream.operators.intervals import (
+    contained_ids,
     containment_pairs,
     merge_intervals,
     running_max_before,
@@ -12,7 +13,7 @@ from clickstream.operators.ranking import (
     top_k_array,
     with_rank,
 )
-from clickstream.operators.sequences import ordered_successors
+from clickstream.operators.sequences import ordered_successors, successor_counts
 from clickstream.operators.state import (
     existing_keys,
     insert_if_absent,
@@ -21,6 +22,7 @@ from clickstream.operators.state import (
 )
 
 __all__ = [
+    "contained_ids",
     "containment_pairs",
     "existing_keys",
     "histogram_by_key",
@@ -30,6 +32,7 @@ __all__ = [
     "ordered_successors",
     "running_max_before",
     "sorted_values_by_key",
+    "successor_counts",
     "top_k",
     "top_k_array",
     "upsert_add",

@@ -90,6 +90,40 @@ def running_max_before(df: DataFrame, key: str, order: Sequence[str], value: str
     )
 
 
+def contained_ids(df: DataFrame, key: str, id_col: str, start: str, end: str) -> DataFrame:
+    """The ids that :func:`containment_pairs` has as inner ids, without building pairs.
+
+    An interval is contained if one of another id that starts earlier ends
+    later. So each start date needs two things only: the latest end of all
+    earlier starts, and the latest one of any other id than that one's. Both are
+    running values over a key's distinct start dates.
+    """
+    rows = df.select(key, id_col, start, end).dropna()
+    each_id = rows.groupBy(key, start, id_col).agg(F.max(end).alias("_end"))
+    latest = Window.partitionBy(key, start).orderBy(F.desc("_end"), F.desc(id_col))
+    days = (
+        each_id.withColumn("_place", F.row_number().over(latest)).where(F.col("_place") <= 2)
+        .groupBy(key, start).agg(
+            F.max(F.when(F.col("_place") == 1, F.struct("_end", F.col(id_col).alias("_id")))).alias("_first"),
+            F.max(F.when(F.col("_place") == 2, F.col("_end"))).alias("_second"),
+        )
+    )
+    in_order = Window.partitionBy(key).orderBy(start)
+    led = days.withColumn("_best", F.max("_first").over(in_order)).withColumn("_before", F.lag("_best").over(in_order))
+    # While one id leads, the best other end is the former leader's or one of the days since.
+    changed = F.coalesce(F.col("_before._id") != F.col("_best._id"), F.lit(False))
+    other = F.greatest(
+        F.when(F.col("_first._id") != F.col("_best._id"), F.col("_first._end")).otherwise(F.col("_second")),
+        F.when(changed, F.col("_before._end")),
+    )
+    led = led.withColumn("_other", other).withColumn("_reign", F.sum(changed.cast("int")).over(in_order))
+    reign = Window.partitionBy(key, "_reign").orderBy(start)
+    led = led.withColumn("_other", F.max("_other").over(reign))
+    earlier = led.select(key, start, "_before", F.lag("_other").over(in_order).alias("_other"))
+    longest = F.when(F.col("_before._id") != F.col(id_col), F.col("_before._end")).otherwise(F.col("_other"))
+    return rows.join(earlier, [key, start]).where(longest > F.col(end)).select(id_col).distinct()
+
+
 def containment_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str,
                       bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """Pairs (outer, inner) of the same key and different id where

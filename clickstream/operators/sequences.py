@@ -50,3 +50,28 @@ def ordered_successors(df: DataFrame, key: str, order: Sequence[str], value: str
                     .otherwise(F.col("_next")))
         .drop("_bucket", "_rn", "_next", "_count", "_offset", "_next_first")
     )
+
+
+def successor_counts(df: DataFrame, key: str, order: Sequence[str], value: str, bucket: Column) -> DataFrame:
+    """``value, next_value, n``: how often one value is followed by the other.
+
+    ``next_value`` is NULL for the last row of a key. ``bucket`` and ``order`` are
+    as in :func:`ordered_successors`. Within a bucket, pairs are counted as they
+    stand; only the first and the last value of each bucket go on to meet those
+    of the next.
+    """
+    local = Window.partitionBy(key, "_bucket").orderBy(*order)
+    rows = (
+        df.select(*dict.fromkeys([key, *order, value]), bucket.alias("_bucket"))
+        .withColumn("_opens", F.row_number().over(local) == 1)
+        .withColumn("_next", F.lead(F.struct(F.col(value).alias("value"))).over(local))
+    )
+    closes = F.col("_next").isNull()
+    inside = rows.where(~closes).groupBy(F.col(value).alias("value"), F.col("_next.value").alias("next_value")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    ends = rows.where(F.col("_opens") | closes).groupBy(key, "_bucket").agg(
+        F.max(F.when(F.col("_opens"), F.col(value))).alias("_first"), F.max(F.when(closes, F.col(value))).alias("value")
+    )
+    across = ends.select("value", F.lead("_first").over(Window.partitionBy(key).orderBy("_bucket")).alias("next_value"), F.lit(1).alias("n"))
+    return inside.union(across).groupBy("value", "next_value").agg(F.sum("n").alias("n"))

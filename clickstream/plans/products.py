@@ -9,7 +9,7 @@ then happens map-side and each query needs one shuffle, for its aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstream.functions import format_hundredths, share_hundredths
@@ -78,11 +78,10 @@ def top_products_by_area(actions: DataFrame, cities: DataFrame, products: DataFr
     per_city = located_clicks(actions, cities, products).groupBy("area", "product_name", "city_name").agg(
         F.count(F.lit(1)).alias("n")
     )
-    totals = per_city.groupBy("area", "product_name").agg(F.sum("n").cast("bigint").alias("clicks"))
-    ranked = top_k(totals, k, [F.desc("clicks"), F.asc("product_name")], ["area"])
-    shares = per_city.join(ranked.select("area", "product_name", "clicks"), ["area", "product_name"])
-    remarks = city_share_remark(shares, ["area", "product_name"])
-    return ranked.join(remarks, ["area", "product_name"]).select(
+    total = F.sum("n").over(Window.partitionBy("area", "product_name")).cast("bigint")
+    products_with_remark = city_share_remark(per_city.withColumn("clicks", total), ["area", "product_name", "clicks"])
+    ranked = top_k(products_with_remark, k, [F.desc("clicks"), F.asc("product_name")], ["area"])
+    return ranked.where("area IS NOT NULL AND product_name IS NOT NULL").select(
         "area", F.col("rank").cast("int").alias("rank"), "product_name", "clicks", "remark"
     )
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstream.operators import containment_pairs, merge_intervals, running_max_before
+from clickstream.operators import contained_ids, containment_pairs, merge_intervals, running_max_before
 
 
 def valid_promotions(promotions: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def contained_promotions(promotions: DataFrame) -> DataFrame:
 
 def uncontained_promotions(promotions: DataFrame) -> DataFrame:
     """Rows whose id is not the inner id of any contained pair; repeats stay."""
-    inner = contained_promotions(promotions).select(F.col("inner_id").alias("id")).distinct()
+    inner = contained_ids(promotions, "brand", "id", "startdate", "enddate")
     return promotions.join(inner, "id", "left_anti").select("id", "brand", "startdate", "enddate")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstream.functions import list_size
-from clickstream.operators import ordered_successors
+from clickstream.operators import ordered_successors, successor_counts
 
 BUCKET_SECONDS = 3600
 SELECTED_PATH = [1, 2, 3, 4, 5, 6, 7]
@@ -36,9 +36,8 @@ def page_successors(actions: DataFrame, bucket_seconds: int = BUCKET_SECONDS) ->
 def page_jump_counts(actions: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """``from_page, to_page, jumps`` including ``to_page`` NULL for session ends,
     so that per page the jumps sum to its views."""
-    return page_successors(actions, bucket_seconds).groupBy("from_page", "to_page").agg(
-        F.count(F.lit(1)).alias("jumps")
-    )
+    counts = successor_counts(actions, "session_id", VISIT_ORDER, "page_id", _bucket(bucket_seconds))
+    return counts.select(F.col("value").alias("from_page"), F.col("next_value").alias("to_page"), F.col("n").alias("jumps"))
 
 
 def page_conversion(actions: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
@@ -62,19 +61,17 @@ def page_conversion_selected(actions: DataFrame, path: list[int] = SELECTED_PATH
     """Conversion along a fixed page path, one row per consecutive pair even
     without jumps; ``rate`` is NULL when the from page has no views."""
     spark = actions.sparkSession
-    pairs = spark.createDataFrame(list(zip(path[:-1], path[1:])), "from_page bigint, to_page bigint")
-    counts = page_jump_counts(actions, bucket_seconds)
-    views = counts.groupBy("from_page").agg(F.sum("jumps").cast("bigint").alias("views"))
-    jumps = counts.where(F.col("to_page").isNotNull())
+    steps = [(i, *pair) for i, pair in enumerate(zip(path[:-1], path[1:]))]
+    pairs = spark.createDataFrame(steps, "step int, from_page bigint, wanted bigint")
+    counts = page_jump_counts(actions, bucket_seconds).where(F.col("from_page").isin(path[:-1]))
+    along = F.when(F.col("to_page") == F.col("wanted"), F.col("jumps"))
     return (
-        pairs.join(jumps, ["from_page", "to_page"], "left")
-        .join(views, "from_page", "left")
-        .select(
-            "from_page", "to_page",
-            F.coalesce("jumps", F.lit(0)).cast("bigint").alias("jumps"),
-            F.coalesce("views", F.lit(0)).cast("bigint").alias("views"),
-            F.try_divide(F.coalesce("jumps", F.lit(0)).cast("double"), F.col("views")).alias("rate"),
-        )
+        pairs.join(counts, "from_page", "left")
+        .groupBy("step", "from_page", F.col("wanted").alias("to_page"))
+        .agg(F.coalesce(F.sum(along), F.lit(0)).cast("bigint").alias("jumps"),
+             F.coalesce(F.sum("jumps"), F.lit(0)).cast("bigint").alias("views"))
+        .select("from_page", "to_page", "jumps", "views",
+                F.try_divide(F.col("jumps").cast("double"), F.col("views")).alias("rate"))
     )
 
 
