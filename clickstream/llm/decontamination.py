@@ -27,9 +27,9 @@ def _texts(table: DataFrame, key: str) -> DataFrame:
     return table.select(F.col(key), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def marked_places(places: DataFrame) -> np.ndarray:
-    """A table of the places that occur; at most ``PLACES`` rows reach the driver."""
-    marked = np.zeros(PLACES, bool)
+def marked_places(places: DataFrame, size: int = PLACES) -> np.ndarray:
+    """A table of the places that occur; at most ``size`` rows reach the driver."""
+    marked = np.zeros(size, bool)
     marked[places.distinct().toArrow().column(0).to_numpy()] = True
     return marked
 

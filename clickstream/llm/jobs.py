@@ -99,5 +99,5 @@ def fingerprint_neighbours(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recurring_paragraphs(spark: SparkSession, base: str) -> DataFrame:
-    """Paragraphs that recur across documents, and which of them to remove."""
-    return repeated_paragraphs(read_table(spark, base, "documents"))
+    """Lines and passages inside lines that recur across documents, and which of them to remove."""
+    return repeated_paragraphs(read_table(spark, base, "documents"), inside=True)

@@ -39,3 +39,24 @@ def test_many_different_paragraphs_that_begin_alike(make_docs):
     wanted = {(i, i - i % 2) for i in range(120)}
     assert found <= wanted
     assert len(found) > 0.95 * len(wanted)
+
+
+def test_passages_inside_different_lines(make_docs):
+    """Passages of 51 words are found in the middle of lines and over line ends; other documents stay out."""
+    rng = random.Random(9)
+    texts, wanted = list(ODD_TEXTS), {}
+    for which in range(60):
+        passage = random_words(rng, 51, 10**6).split(" ")
+        for copy in range(3):
+            words = passage[:]
+            if copy:
+                words[rng.randrange(3, 48)] += "\n"
+            wanted[len(texts)] = len(texts) - copy
+            texts.append(f"{random_words(rng, rng.randrange(90), 10**6)} {' '.join(words)} {random_words(rng, 90, 10**6)}")
+        texts.append(random_words(rng, 200, 10**6))
+    found = repeated_paragraphs(make_docs(texts), inside=True).collect()
+    assert {r.doc_id for r in found} <= set(wanted)
+    assert len({r.doc_id for r in found}) > 0.95 * len(wanted)
+    # A stretch that reaches over the passage's edge may be alike in two of the three copies only.
+    assert all(wanted[r.first_doc] == wanted[r.doc_id] and r.removed == (r.doc_id != r.first_doc) for r in found)
+    assert repeated_paragraphs(make_docs(texts).limit(0), inside=True).collect() == []
