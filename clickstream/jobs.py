@@ -204,8 +204,14 @@ def ad_message_rejects(spark: SparkSession, base: str) -> DataFrame:
     return ad_source.ad_message_rejects(_ad_events(spark, base))
 
 
-def top_ads_by_region(spark: SparkSession, base: str) -> DataFrame:
-    return ads.top_ads_by_region(_clicks(spark, base), 3)
+def top_ads_by_region(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The ranking, also written to the folder ``output`` as one text line per area.
+
+    Without ``output`` the lines go to a new folder in the session's checkpoint folder.
+    """
+    top = ads.top_ads_by_region(_clicks(spark, base), 3)
+    ads.render_top_ads_lines(top).write.text(output or _run_folder(spark, "top_ads_by_region"))
+    return top
 
 
 def ad_events_from_offsets(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from clickstream import jobs
 from clickstream.plans import ads, funnel, logs, products, promotions, sessions, words
 from clickstream.sources import actions as action_source
 from clickstream.sources import ads as ad_source
@@ -175,6 +176,16 @@ def test_top_ads_ties(spark):
     assert line == "r\t(1,3),(2,2),(3,2)"
 
 
+def test_top_ads_lines_are_written(spark, tmp_path):
+    # Made-up clicks.
+    values = ["1704067200000 North Alba 1 2", "1704067200000 North Alba 3 2", "1704067200000 North Alba 1 7", "1704067200000 South Brig 1 5"]
+    spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)], "partition int, offset bigint, broker_ts timestamp, value string") \
+        .write.parquet(str(tmp_path / "ad_events.parquet"))
+    top = jobs.top_ads_by_region(spark, str(tmp_path), str(tmp_path / "lines"))
+    assert top.count() == 3
+    assert {r.value for r in spark.read.text(str(tmp_path / "lines")).collect()} == {"North\t(2,2),(7,1)", "South\t(5,1)"}
+
+
 def test_ad_message_rejects(spark):
     # Made-up messages, malformed on purpose.
     values = ["x North Alba 1 2", "1704067200000 North", "1704067200000  North Alba 1", None, "",
