@@ -8,6 +8,7 @@ again, and what is found is mapped back to the characters it came from.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -86,18 +87,25 @@ def rewritten(text: str) -> tuple[str, list[int], list[int]]:
     return "".join(out), [*starts, *range(at, len(text))], [*ends, *range(at + 1, len(text) + 1)]
 
 
+def _inside(span: Span, others: list[Span]) -> bool:
+    """Whether one of the others, which are in order and apart, holds the whole span."""
+    before = bisect_right(others, span[0], key=lambda other: other[0])
+    return before > 0 and span[1] <= others[before - 1][1]
+
+
 def disguised_identifiers(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Source spans that only the rewritten text shows; none overlaps a plain one of its kind."""
+    """Source spans that only the rewritten text shows; none lies inside a plain one of its kind.
+
+    One that reaches further than a plain span stands beside it: a disguised
+    character can cut an identifier short without hiding all of it.
+    """
     if not _SIGNS.search(text):
         return {kind: [] for kind in KINDS}
     clear, starts, ends = rewritten(text)
     found = {}
     for kind, spans in plain_identifiers(clear).items():
         back = [(starts[a], ends[b - 1]) for a, b in spans]
-        taken = bytearray(len(text))
-        for a, b in plain[kind]:
-            taken[a:b] = b"x" * (b - a)
-        found[kind] = [(a, b) for a, b in back if not any(taken[a:b])]
+        found[kind] = [span for span in back if not _inside(span, plain[kind])]
     return found
 
 

@@ -57,6 +57,16 @@ def test_disguises_map_back_to_the_source():
     assert hidden("me@example.com and 10.0.0.1 at home dot") == []
 
 
+def test_a_disguise_that_reaches_beyond_a_plain_part_is_kept():
+    """Addresses and numbers are made up for the test."""
+    for kind, text, part in [
+            ("email", "аlice@example.com", "lice@example.com"), ("email", "alice@example.cоm", "alice@example.c"),
+            ("email", "alice@mail.example dot com", "alice@mail.example"), ("phone", "+49 170 555 two three four five six seven", "+49 170 555")]:
+        assert [text[a:b] for a, b in plain_identifiers(text)[kind]] == [part]
+        assert hidden(text) == [(kind, text)]
+    assert hidden("me@example.com – or １ of 10.0.0.1") == []
+
+
 def test_rows(make_docs):
     rows = {r.doc_id: [tuple(s) for s in r.found] for r in find_personal_data(make_docs(ODD_TEXTS + ["é me@x.org (at)"])).collect()}
     assert rows == {i: [] for i in range(len(ODD_TEXTS))} | {len(ODD_TEXTS): [("email", 2, 10, True)]}
