@@ -32,14 +32,17 @@ for _zero in (0x0660, 0x06F0, 0x0966, 0xFF10):  # Arabic, Persian, Devanagari an
     TWINS |= {chr(_zero + d): str(d) for d in range(10)}
 TWINS |= {chr(c + 0xFEE0): chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B))}  # wide letters
 
-_DIGIT = rf"(?:{'|'.join(DIGIT_WORDS)})"
+_DIGIT = rf"(?a:{'|'.join(DIGIT_WORDS)})"
 _BRACKETED_AT, _BRACKETED_DOT = (rf"\s?[\[({{<]\s?{w}\s?[\])}}>]\s?" for w in ("at", "dot"))
 _LABEL = r"[A-Za-z0-9-]+"
-#: A bare "at" stands for a sign only if a spelled "dot" follows the next word.
+#: A bare "at" stands for a sign only if a spelled "dot" follows the next labels.
 _REWRITTEN = re.compile(
-    rf"(?P<at>{_BRACKETED_AT}|\sat\s(?={_LABEL}(?:\sdot\s|{_BRACKETED_DOT})))|(?P<dot>{_BRACKETED_DOT}|\sdot\s)"
+    rf"(?P<at>{_BRACKETED_AT}|\sat\s(?={_LABEL}(?:\.{_LABEL})*(?:\sdot\s|{_BRACKETED_DOT})))|(?P<dot>{_BRACKETED_DOT}|\sdot\s)"
     rf"|\b(?P<digit>{_DIGIT})\b(?:[ -](?={_DIGIT}\b))?|(?P<twin>[{re.escape(''.join(TWINS))}])", re.I)
-_SIGNS = re.compile(rf"\sdot\s|[\[({{<]\s?(?:at|dot)\s?[\])}}>]|(?:\b{_DIGIT}[ -]){{5}}|[{re.escape(''.join(TWINS))}]", re.I)
+#: What a text has if its rewriting can show more. A spelled digit alone can't: numbers have several.
+_SIGNS = re.compile(
+    rf"\sdot\s|[\[({{<]\s?(?:at|dot)\s?[\])}}>]|\b{_DIGIT}\b[ ().-]*(?:[0-9]|{_DIGIT}\b)"
+    rf"|[0-9][ ().-]+{_DIGIT}\b|[{re.escape(''.join(TWINS))}]", re.I)
 
 
 def _emails(text: str) -> Iterator[Span]:

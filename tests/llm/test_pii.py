@@ -67,6 +67,24 @@ def test_a_disguise_that_reaches_beyond_a_plain_part_is_kept():
     assert hidden("me@example.com – or １ of 10.0.0.1") == []
 
 
+def test_few_signs_of_a_disguise_are_enough():
+    """Addresses and numbers are made up for the test."""
+    for text in ("+49 170 five five five 1234", "+49 170 5551 two three four", "+four 9 1705551234"):
+        assert ("phone", text) in hidden(text)
+    assert hidden("jo at mail.example dot com") == [("email", "jo at mail.example dot com")]
+    assert hidden("fıve ſix – seven") == []
+
+
+def test_texts_without_signs_hide_nothing():
+    """Texts and numbers are made up for the test."""
+    rng = random.Random(5)
+    parts = ["a@b.c", "@", ".", "1", "25", "+", " ", " ", "-", "(", "4111111111111", "0.0.1", "+1 (555) 010-9", "one", "Five", "at", "dot", "é", "–"]
+    for _ in range(40000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(14)))
+        # The letter at the end is a sign by itself, so the text is always searched.
+        assert hidden(text) == hidden(text + "\n!\nо"), text
+
+
 def test_rows(make_docs):
     rows = {r.doc_id: [tuple(s) for s in r.found] for r in find_personal_data(make_docs(ODD_TEXTS + ["é me@x.org (at)"])).collect()}
     assert rows == {i: [] for i in range(len(ODD_TEXTS))} | {len(ODD_TEXTS): [("email", 2, 10, True)]}
