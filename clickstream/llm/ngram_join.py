@@ -146,11 +146,15 @@ def _shared_shingles(table: pa.Table, common: np.ndarray, common_n: np.ndarray,
 
 
 def _gathered(table: pa.Table) -> pa.Table:
-    """``set_key, shingles``: a group's sets, each in one row."""
+    """``set_key, shingles``: a group's sets, each in one row and without repeats."""
     owners, counts, ranks = _unpacked(table)
     owners = np.repeat(owners, counts)
-    order = np.argsort(owners, kind="stable")
+    order = np.lexsort((ranks, owners))
     owners, ranks = owners[order], ranks[order]
+    # Common shingles of a set come once from each batch that has it.
+    new = np.ones(len(owners), bool)
+    new[1:] = (owners[1:] != owners[:-1]) | (ranks[1:] != ranks[:-1])
+    owners, ranks = owners[new], ranks[new]
     heads = np.flatnonzero(np.diff(owners, prepend=owners[:1] - 1))
     lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(owners)).astype(np.int32)), pa.array(ranks))
     return pa.Table.from_arrays([pa.array(owners[heads]), lists], names=["set_key", "shingles"])

@@ -57,6 +57,31 @@ def test_matches_all_pairs(make_docs, monkeypatch, seed, group, growth):
     assert got == expected(texts)
 
 
+def test_copies_in_several_batches_are_one_set(spark, monkeypatch):
+    """Repeated shingles would cancel out where elements with the same nodes are sought."""
+    monkeypatch.setattr(ngram_join, "GROUP_SHINGLES", 500)
+    repeats, choose = [], ngram_join._first_elements
+
+    def watched(sets, percent):
+        repeats.extend(r.n for r in sets.selectExpr("size(shingles) - size(array_distinct(shingles)) AS n").collect())
+        return choose(sets, percent)
+
+    monkeypatch.setattr(ngram_join, "_first_elements", watched)
+    rng = random.Random(6)
+    text = random_words(rng, 100, 10**6)
+    batch = [text, edited(rng, text, 2)] * 12
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, len(batch))
+    try:
+        docs = spark.createDataFrame(list(enumerate(batch * 2)), "doc_id long, text string").coalesce(1)
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert repeats == [0, 0]
+    assert got == expected(batch * 2)
+
+
 def test_repeated_rows_and_no_rows(make_docs):
     docs = make_docs(["a b c d e f", "x"])
     rows = ngram_join.similar_documents(docs.union(docs)).collect()
