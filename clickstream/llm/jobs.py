@@ -8,15 +8,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstream.llm.centroids import cluster_vectors
 from clickstream.llm.decontamination import find_contamination
 from clickstream.llm.fingerprints import compare_with_next
 from clickstream.llm.line_dedup import drop_common_lines
+from clickstream.llm.main_text import extract_main_text
 from clickstream.llm.mixing import mix_sources
 from clickstream.llm.ngram_join import similar_documents
 from clickstream.llm.paragraph_dedup import repeated_paragraphs
 from clickstream.llm.pii import KINDS, find_personal_data
 from clickstream.llm.quality import fit_quality_model, held_out, score_quality
 from clickstream.llm.storage import shared_path, stored
+from clickstream.llm.token_alignment import align_tokenizers
 from clickstream.llm.token_counts import TokenTotals, changes, count_tokens
 from clickstream.llm.token_files import read_token_files, token_checksums, write_token_files
 from clickstream.llm.tokens import default_tokenizer_path
@@ -101,3 +104,20 @@ def fingerprint_neighbours(spark: SparkSession, base: str) -> DataFrame:
 def recurring_paragraphs(spark: SparkSession, base: str) -> DataFrame:
     """Lines and passages inside lines that recur across documents, and which of them to remove."""
     return repeated_paragraphs(read_table(spark, base, "documents"), inside=True)
+
+
+def token_links(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how common its links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(read_table(spark, base, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every embedding, its distance from the centroid, and how tight the clusters are."""
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return cluster_vectors(read_table(spark, base, "embeddings")).withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, base, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
