@@ -30,10 +30,13 @@ from clickstream.llm.tokens import _byte_letters
 #: A block holds so many documents and bytes of text at most, one document at least.
 BLOCK_ROWS, BLOCK_BYTES = 4096, 8 << 20
 #: Words whose alignment a task remembers; beyond them, words are aligned each time.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 #: No token of either kind reaches over a single space between visible characters.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Letters up to U+024F, which no tokenizer changes.
+_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_LETTER_AND_MARK = re.compile(r"[^\W_][.,;:!?]")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 DOCUMENT = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -42,60 +45,78 @@ DOCUMENT = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 strin
 class WordAligner(dict):
     """Maps a word to the alignment of its tokens, taken with a space before it.
 
-    The alignment is (groups, links, number of A tokens, number of B tokens).
-    Groups are text, as ``a1,a2|b1;``. Links are packed pairs, each the A id times
-    the number of B ids plus the B id. It is None if the bytes of the tokens are not
-    those of the word.
+    The alignment is (groups, links). Groups are text, as ``a1,a2|b1;``. A link is
+    the A id times the number of B ids plus the B id, then two bits: whether the A
+    token and whether the B token ends in it. Links are packed as 64-bit integers.
+    The alignment is None if the bytes of the tokens are not those of the word.
     """
 
     def __init__(self, byte_level_path: str, pieces_path: str):
         super().__init__()
         self.byte_level = Tokenizer.from_file(byte_level_path)
         self.byte_level.encode_special_tokens = True
-        values = {letter: value for value, letter in enumerate(_byte_letters())}
+        letters = _byte_letters()
+        values = {letter: value for value, letter in enumerate(letters)}
+        self.letters = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(0x250)}
+        self.space = letters[0x20]
         self.a_bytes = {i: bytes(values[c] for c in entry) for entry, i in self.byte_level.get_vocab().items() if all(c in values for c in entry)}
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
-        self.b_bytes = [self._piece_bytes(self.pieces.id_to_piece(i)) for i in range(self.pieces.get_piece_size())]
+        names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
+        self.b_bytes = [self._piece_bytes(name) for name in names]
+        # A mark after a word is a token of its own, unless a piece joins letters and marks.
+        joined = any(_LETTER_AND_MARK.search(name) for name in names)
+        self.marks = {} if joined else {m: self._aligned([self.byte_level.token_to_id(m)], [self.pieces.piece_to_id(m)], m.encode()) for m in ".,;:!?"}
 
     @staticmethod
     def _piece_bytes(piece: str) -> bytes:
         single = _BYTE_PIECE.fullmatch(piece)
         return bytes([int(single[1], 16)]) if single else piece.replace("▁", " ").encode()
 
-    def __missing__(self, word: str) -> tuple[str, bytes, int, int] | None:
-        found = self._aligned(self.byte_level.encode(" " + word, add_special_tokens=False).ids, self.pieces.encode(word), (" " + word).encode())
+    def __missing__(self, word: str) -> tuple[str, bytes] | None:
+        mark = self.marks.get(word[-1:])
+        if mark and _LETTERS.fullmatch(word, 0, len(word) - 1):
+            groups, links = self[word[:-1]]
+            return groups + mark[0], links + mark[1]
+        if _LETTERS.fullmatch(word):
+            a = [t.id for t in self.byte_level.model.tokenize(self.space + word.translate(self.letters))]
+        else:
+            a = self.byte_level.encode(" " + word, add_special_tokens=False).ids
+        found = self._aligned(a, self.pieces.encode(word), (" " + word).encode())
         if len(self) < REMEMBERED and len(word) < 64:
             self[word] = found
         return found
 
-    def _aligned(self, a: list[int], b: list[int], whole: bytes) -> tuple[str, bytes, int, int] | None:
-        if b"".join([self.a_bytes[t] for t in a]) != whole or b"".join([self.b_bytes[t] for t in b]) != whole:
+    def _aligned(self, a: list[int], b: list[int], whole: bytes) -> tuple[str, bytes] | None:
+        a_bytes, b_bytes, b_ids = [self.a_bytes[t] for t in a], [self.b_bytes[t] for t in b], len(self.b_bytes)
+        if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
             return None
-        groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-        a_end, b_end = len(self.a_bytes[a[0]]), len(self.b_bytes[b[0]])
+        groups, links, i, j, first_i, first_j = "", [], 0, 0, 0, 0
+        ahead = len(a_bytes[0]) - len(b_bytes[0])  # of the A token's end before the B token's
         while True:
-            links.append(a[i] * len(self.b_bytes) + b[j])
-            step_a, step_b = a_end <= b_end, b_end <= a_end
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))};")
-                first_i, first_j = i, j
+            link = (a[i] * b_ids + b[j]) << 2
+            if ahead < 0:
+                links.append(link | 1)
+                i += 1
+                ahead += len(a_bytes[i])
+            elif ahead > 0:
+                links.append(link | 2)
+                j += 1
+                ahead -= len(b_bytes[j])
+            else:
+                links.append(link | 3)
+                i, j = i + 1, j + 1
+                groups += f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))};"
                 if i == len(a):
-                    return "".join(groups), struct.pack(f"<{len(links)}q", *links), len(a), len(b)
-            if step_a:
-                a_end += len(self.a_bytes[a[i]])
-            if step_b:
-                b_end += len(self.b_bytes[b[j]])
-
-    def align(self, text: str | None) -> tuple[str, bytes, int, int] | None:
-        """The alignment of a whole text with a space before it; None if it has no tokens."""
-        if not text:
-            return None
-        words = [self[w] for w in _CUT.split(text)]
+                    return groups, struct.pack(f"<{len(links)}q", *links)
+                first_i, first_j, ahead = i, j, len(a_bytes[i]) - len(b_bytes[j])
+
+    def align(self, text: str | None) -> tuple[str, bytes]:
+        """The alignment of a whole text with a space before it; empty if it has no tokens."""
+        words = [self[w] for w in _CUT.split(text)] if text else [None]
         if None in words:
-            return None
-        groups, links, n_a, n_b = zip(*words)
-        return "".join(groups)[:-1], b"".join(links), sum(n_a), sum(n_b)
+            return "", b""
+        groups, links = zip(*words)
+        return "".join(groups)[:-1], b"".join(links)
 
 
 _aligners: dict[tuple[str, str], WordAligner] = {}
@@ -128,20 +149,19 @@ def _bitmaps(entries: np.ndarray, rows: int) -> Iterator[tuple[np.ndarray, np.nd
     yield pairs[starts[dense]], counts[dense], pa.Array.from_buffers(pa.binary(), len(bits), [None, pa.py_buffer(ends), pa.py_buffer(np.packbits(bits, axis=1))])
 
 
-def _index_block(links: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """The postings of a block of documents, given each one's links.
+def _index_block(pairs: np.ndarray, place: np.ndarray, rows: int) -> Iterator[pa.RecordBatch]:
+    """The postings of a block of documents, given the pair and the document of each link.
 
     A row says that the documents in ``docs`` link ``pair`` so many times more (``times``).
     ``n_docs`` is their number in the first bitmap of a pair, which has all its documents.
     """
-    pairs, place = np.frombuffer(b"".join(links), np.int64), np.repeat(np.arange(len(links)), [len(x) // 8 for x in links])
     if not len(pairs):
         return
     entries, times = np.unique(pairs << 16 | place, return_counts=True)
     more = times - 1
     planes = [(1, entries, True)] + [(1 << bit, entries[(more >> bit & 1) > 0], False) for bit in range(int(more.max()).bit_length())]
     for weight, chosen, whole in planes:
-        for pair, counts, docs in _bitmaps(chosen, len(links)) if len(chosen) else ():
+        for pair, counts, docs in _bitmaps(chosen, rows) if len(chosen) else ():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(pair), pa.array(np.full(len(pair), weight)), pa.array(counts if whole else np.zeros_like(counts)), docs],
                 names=["pair", "times", "n_docs", "docs"])
@@ -199,14 +219,15 @@ def align_tokenizers(docs: DataFrame, byte_level_path: str, pieces_path: str) ->
             for first, last in row_chunks(string_buffers(batch.column("text"))[0], BLOCK_BYTES):
                 for start in range(first, last, BLOCK_ROWS):
                     part = batch.slice(start, min(BLOCK_ROWS, last - start))
-                    found = [align(t) or ("", b"", 0, 0) for t in part.column("text").to_pylist()]
-                    block, made = task << 32 | made, made + 1
-                    numbers = [[f[2] for f in found], [f[3] for f in found], [f[0].count("|") for f in found], [len(f[1]) // 8 for f in found]]
+                    found = [align(t) for t in part.column("text").to_pylist()]
+                    links, place = np.frombuffer(b"".join([f[1] for f in found]), np.int64), np.repeat(np.arange(len(part)), [len(f[1]) // 8 for f in found])
+                    numbers = [np.bincount(place[chosen], minlength=len(part)) for chosen in (links & 1 > 0, links & 2 > 0, links & 3 == 3, slice(None))]
                     digests = [hashlib.sha256(f[0].encode()).hexdigest() if f[0] else "" for f in found]
+                    block, made = task << 32 | made, made + 1
                     yield filled(pa.RecordBatch.from_arrays(
                         [pa.array(np.arange(len(part), dtype=np.int32)), part.column("doc_id"), *map(pa.array, numbers), pa.array(digests)],
                         names=["place", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]), block)
-                    for postings in _index_block([f[1] for f in found]):
+                    for postings in _index_block(links >> 2, place, len(part)):
                         yield filled(postings, block)
 
     made = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(index, schema), "token-alignment")
@@ -216,7 +237,8 @@ def align_tokenizers(docs: DataFrame, byte_level_path: str, pieces_path: str) ->
     counts = postings.where("n_docs > 0").groupBy("pair").agg(F.sum("n_docs").alias("count"))
     of_same_a = Window.partitionBy(F.floor(F.col("pair") / b_ids))
     counts = stored(counts.select("pair", "count", (F.col("count") == F.max("count").over(of_same_a)).cast("long").alias("best")), "pair-counts")
-    scored = postings.join(counts, "pair").select("block", "times", "docs", "count", "best")
+    # Joined by sorting at every size: the pairs grow with the corpus.
+    scored = postings.join(counts.hint("merge"), "pair").select("block", "times", "docs", "count", "best")
     documents = made.where("pair IS NULL").select(F.col("block").alias("own_block"), "place", "doc_id", *[c.split()[0] for c in DOCUMENT.split(", ")])
 
     def score(documents: pa.Table, postings: pa.Table) -> pa.Table:
