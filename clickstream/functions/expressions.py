@@ -136,9 +136,13 @@ def parse_utc_seconds(c) -> Column:
 
 
 def share_hundredths(part, whole) -> Column:
-    """``floor(100 * part / whole + 0.5)`` computed exactly in integers."""
-    part, whole = _col(part), _col(whole)
-    return F.floor((part * 200 + whole) / (whole * 2)).cast("bigint")
+    """The share of ``part`` in ``whole`` as whole hundredths.
+
+    The quotient is a double before it is rounded: 23 of 40 is a little less than
+    57.5 hundredths, and so 57.
+    """
+    share = _col(part).cast("double") / _col(whole)
+    return F.floor(share * 100 + 0.5).cast("bigint")
 
 
 def format_hundredths(h) -> Column:

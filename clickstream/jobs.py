@@ -7,11 +7,14 @@ analysis in :mod:`clickstream.plans`.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickstream.plans import ads, funnel, logs, products, promotions, sessions, users, words
+from clickstream import warehouse
+from clickstream.plans import ads, baskets, funnel, interests, logs, paths, products, promotions, searches, sessions, users, words
 from clickstream.sources import actions as action_source
 from clickstream.sources import ads as ad_source
 from clickstream.sources import logs as log_source
@@ -19,14 +22,28 @@ from clickstream.sources.kafka import offsets_from
 from clickstream.session import checkpoint_root
 from clickstream.sources.tables import read_table
 from clickstream.streaming import blacklist as blacklist_stream
+from clickstream.streaming import minutes as minute_stream
 from clickstream.streaming import words as word_stream
 from clickstream.streaming.replay import table_stream
 
+log = logging.getLogger(__name__)
+
 
 def _actions(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "visit_actions")
 
 
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
+
+
+def _report(row: DataFrame, name: str) -> None:
+    """Write a one-row report beside a query's result, and log it."""
+    folder = _run_folder(row.sparkSession, name)
+    row.write.json(folder)
+    log.info("%s: %s (in %s)", name, row.sparkSession.read.schema(row.schema).json(folder).first(), folder)
+
+
 # ----------------------------------------------------------- category funnel
 
 def category_funnel(spark: SparkSession, base: str) -> DataFrame:
@@ -42,7 +59,10 @@ def category_funnel_clicked(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_counters(spark: SparkSession, base: str) -> DataFrame:
-    return funnel.category_counters(_actions(spark, base))
+    """The counters of each category; their overall totals are reported beside them."""
+    counters = funnel.category_counters(_actions(spark, base))
+    _report(counters.agg(*[F.sum(c).alias(c) for c in ("clicks", "orders", "pays")]), "category_totals")
+    return counters
 
 
 def top10_categories(spark: SparkSession, base: str) -> DataFrame:
@@ -236,12 +256,12 @@ def approx_distinct_users_by_ad_day(spark: SparkSession, base: str) -> DataFrame
 
 def filter_banned_clicks(spark: SparkSession, base: str) -> DataFrame:
     clicks = _clicks(spark, base)
-    return ads.filter_banned_clicks(clicks, ads.banned_users(clicks)).select(*ad_source.CLICK_COLUMNS)
+    return ads.filter_banned_clicks(clicks, ads.users_over_threshold(clicks)).select(*ad_source.CLICK_COLUMNS)
 
 
 def publish_clean_clicks(spark: SparkSession, base: str) -> DataFrame:
-    clicks = _clicks(spark, base)
-    return ads.publish_clean_clicks(clicks, ads.banned_users(clicks))
+    clicks = ad_source.parse_ad_messages(_ad_events(spark, base), extra=("value",))
+    return ads.publish_clean_clicks(clicks, ads.users_over_threshold(clicks))
 
 
 def user_ad_batch_deltas(spark: SparkSession, base: str) -> DataFrame:
@@ -318,10 +338,6 @@ def weighted_words(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streams
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
-
-
 def _run_blacklist(spark: SparkSession, base: str) -> str:
     """Replay the ad-click topic through the streaming blacklist job; returns its state folder."""
     run = _run_folder(spark, "ad_blacklist")
@@ -358,3 +374,65 @@ def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
     )
     query.awaitTermination()
     return word_stream.batch_word_counts(spark, f"{run}/state")
+
+
+def stream_ad_clicks_per_minute(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the ad-click topic, partition by partition, through the stream of clicks per ad and minute."""
+    run = _run_folder(spark, "ad_clicks_per_minute")
+    numbers = sorted(r.partition for r in _ad_events(spark, base).select("partition").distinct().collect())
+    partitions = [table_stream(spark, base, "ad_events").where(F.col("partition") == n) for n in numbers]
+    minute_stream.start_minute_counts(partitions, f"{run}/counts", f"{run}/checkpoint", available_now=True).awaitTermination()
+    return minute_stream.minute_counts(spark, f"{run}/counts")
+
+
+# ------------------------------------------- stored tables that grow, and models
+
+def user_interest_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Add every day of the log to stored interest profiles, and return the profiles."""
+    folder = _run_folder(spark, "interest_profiles")
+    interests.add_days(_actions(spark, base), folder)
+    return interests.read_profiles(spark, folder)
+
+
+def load_action_log(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Load the raw action files into the warehouse table ``table``, a new one if not given, and report on each file."""
+    run = _run_folder(spark, "action_log")
+    return warehouse.load_action_log(_action_lines(spark, base), table or f"action_log_{run.rsplit('/', 1)[1]}", run)
+
+
+def search_keyword_conversion(spark: SparkSession, base: str) -> DataFrame:
+    return searches.search_keyword_conversion(_actions(spark, base))
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return baskets.products_bought_together(_actions(spark, base))
+
+
+def product_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Ten new products for each user, learned before the last week; how many users they hit in it is reported."""
+    history, later = baskets.split_last_week(_actions(spark, base))
+    folder = _run_folder(spark, "recommendations")
+    baskets.recommend_products(history).write.parquet(folder)
+    lists = spark.read.parquet(folder)
+    _report(baskets.hit_share(lists, later), "recommendation_hits")
+    return lists
+
+
+def frequent_page_paths(spark: SparkSession, base: str) -> DataFrame:
+    return paths.frequent_page_paths(_actions(spark, base))
+
+
+def ad_click_bursts(spark: SparkSession, base: str) -> DataFrame:
+    return ads.ad_click_bursts(_clicks(spark, base))
+
+
+def ad_attribution(spark: SparkSession, base: str) -> DataFrame:
+    return ads.ad_attribution(_clicks(spark, base), _actions(spark, base))
+
+
+def ad_billing_statement(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The billing statement as written to the folder ``output``, a new one if not given; its days replace those stored there."""
+    folder = output or _run_folder(spark, "ad_billing_statement")
+    statement = ads.ad_billing_statement(_clicks(spark, base))
+    statement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(folder)
+    return spark.read.schema(statement.schema).parquet(folder).select(statement.columns)

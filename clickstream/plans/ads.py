@@ -19,9 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstream.functions import minute_of, utc_date
+from clickstream.functions import list_size, minute_of, utc_date
 from clickstream.operators import lookup_with_default, top_k, upsert_add
-from clickstream.sources.ads import render_ad_messages
 
 BAN_THRESHOLD = 20
 BLACKLIST_BATCH_SECONDS = 3
@@ -116,6 +115,11 @@ def banned_users(clicks: DataFrame, threshold: int = BAN_THRESHOLD,
     return crossing.groupBy("userid").agg(F.min("batch_id").alias("banned_batch"))
 
 
+def users_over_threshold(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
+    """Users who are banned sooner or later: those with a (day, ad) total at or over ``threshold``."""
+    return user_ad_daily_totals(clicks).where(F.col("n") >= threshold).select("userid").distinct()
+
+
 def filter_banned_clicks(clicks: DataFrame, banned: DataFrame) -> DataFrame:
     """Valid clicks of users not on the blacklist; the join strategy (broadcast
     or shuffle) is left to the size check, since the list can grow."""
@@ -123,8 +127,8 @@ def filter_banned_clicks(clicks: DataFrame, banned: DataFrame) -> DataFrame:
 
 
 def publish_clean_clicks(clicks: DataFrame, banned: DataFrame) -> DataFrame:
-    """Clicks of users not blacklisted, rendered back into messages."""
-    return render_ad_messages(filter_banned_clicks(clicks, banned))
+    """The messages of users not blacklisted, as they came; ``clicks`` has their ``value``."""
+    return filter_banned_clicks(clicks, banned).select("partition", "offset", "value")
 
 
 def counted_clicks(clicks: DataFrame, banned: DataFrame, seconds: int = BLACKLIST_BATCH_SECONDS) -> DataFrame:
@@ -154,16 +158,74 @@ def area_city_ad_daily_totals(clicks: DataFrame, threshold: int = BAN_THRESHOLD,
     )
 
 
-def ad_totals_after_purge(clicks: DataFrame, threshold: int = BAN_THRESHOLD,
-                          seconds: int = BLACKLIST_BATCH_SECONDS) -> DataFrame:
+def ad_totals_after_purge(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
     """The blacklist's totals with every counter of a banned user deleted; what
     remains are never-banned users, whose totals were never filtered."""
-    banned = banned_users(clicks, threshold, seconds)
-    return user_ad_daily_totals(clicks).join(banned.select("userid"), "userid", "left_anti").select(
+    return user_ad_daily_totals(clicks).join(users_over_threshold(clicks, threshold), "userid", "left_anti").select(
         *USER_AD_KEY, "n"
     )
 
 
+def ad_click_bursts(clicks: DataFrame, least: int = 20, pause_seconds: int = 60) -> DataFrame:
+    """Runs of ``least`` or more clicks of a user, each less than ``pause_seconds`` after the one before.
+
+    Runs are found hour by hour first. What goes on is one row for each run and ad. Runs lie
+    at least a pause apart, so an hour has few, however many clicks a user makes. A
+    run that goes on where the last one of an earlier hour ended then joins it.
+    """
+    pause, at = pause_seconds * 1_000_000, F.unix_micros("event_time")
+    counted = clicks.groupBy("userid", "adid", at.alias("first")).agg(F.count(F.lit(1)).alias("clicks")).withColumn("last", F.col("first"))
+
+    def joined(runs: DataFrame, *keys: str) -> DataFrame:
+        """Give runs that are less than a pause apart the start of their first one."""
+        ordered = Window.partitionBy(*keys).orderBy("first")
+        ended = F.max("last").over(ordered.rangeBetween(Window.unboundedPreceding, -1))
+        opened = runs.withColumn("_opens", F.when(ended.isNull() | (F.col("first") - ended >= pause), F.col("first")))
+        start = F.max("_opens").over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        return opened.withColumn("first", start).groupBy(*keys, "adid", "first").agg(F.sum("clicks").alias("clicks"), F.max("last").alias("last"))
+
+    hourly = joined(counted.withColumn("_hour", F.floor(F.col("first") / 3_600_000_000)), "userid", "_hour").drop("_hour")
+    bursts = joined(hourly, "userid").groupBy("userid", "first").agg(
+        F.max("last").alias("last"), F.sum("clicks").alias("clicks"), F.count("adid").alias("ads"))
+    return bursts.where(F.col("clicks") >= least).select(
+        "userid", F.timestamp_micros("first").alias("first_click"), F.timestamp_micros("last").alias("last_click"), "clicks", "ads")
+
+
+def ad_billing_statement(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
+    """Per day and ad: messages ``delivered``, those ``repeated``, and the clicks ``banned`` and ``billable``.
+
+    Messages with the same content are copies of one click. Clicks of users on the
+    blacklist aren't billed; their copies count towards the threshold.
+    """
+    copies = clicks.groupBy("dt", "adid", "userid", "event_time", "area", "city").agg(F.count(F.lit(1)).alias("n"))
+    by_user = copies.groupBy("dt", "adid", "userid").agg(F.sum("n").alias("delivered"), F.count(F.lit(1)).alias("clicks"))
+    banned = by_user.where(F.col("delivered") >= threshold).select("userid", F.lit(True).alias("is_banned")).distinct()
+    clean = F.col("is_banned").isNull()
+    return by_user.join(banned, "userid", "left").groupBy("dt", "adid").agg(
+        F.sum("delivered").alias("delivered"), (F.sum("delivered") - F.sum("clicks")).alias("repeated"),
+        F.sum(F.when(clean, 0).otherwise(F.col("clicks"))).alias("banned"), F.sum(F.when(clean, F.col("clicks")).otherwise(0)).alias("billable"))
+
+
+def ad_attribution(clicks: DataFrame, actions: DataFrame) -> DataFrame:
+    """What each ad brings in: ``clicks``, and the ``payments`` and ``payers`` credited to it.
+
+    A payment is credited to the ad that its user clicked last before, or at the same
+    time; of several at one time, to the last in binary order. As payments come long after clicks,
+    a user's history is cut into hours: only counts and each hour's last click meet across them.
+    """
+    hour = F.floor(F.unix_seconds("at") / 3600)
+    paid = actions.where(list_size("pay_category_ids") > 0).select(F.col("user_id").cast("string").alias("userid"), F.col("action_time").alias("at"), F.lit(None).cast("string").alias("adid"))
+    events = clicks.select("userid", F.col("event_time").alias("at"), "adid").union(paid).withColumn("hour", hour)
+    so_far = Window.partitionBy("userid", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("userid").orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col("adid").isNotNull(), F.struct("at", "adid"))).over(so_far)
+    counts = events.withColumn("last", last).groupBy("userid", "hour", F.col("last.adid").alias("adid")).agg(
+        F.max("last").alias("last"), F.count_if(F.col("adid").isNull()).alias("payments"))
+    credited = counts.withColumn("adid", F.coalesce("adid", F.max("last").over(before)["adid"])).where("adid IS NOT NULL AND payments > 0") \
+        .groupBy("adid", "userid").agg(F.sum("payments").alias("payments")).groupBy("adid").agg(F.sum("payments").alias("payments"), F.count(F.lit(1)).alias("payers"))
+    return clicks.groupBy("adid").agg(F.count(F.lit(1)).alias("clicks")).join(credited, "adid", "left").na.fill(0, ["payments", "payers"])
+
+
 def merge_counts(stored: DataFrame, delta: DataFrame) -> DataFrame:
     """Stored (day, user, ad) totals plus a batch of counts: add or insert."""
     return upsert_add(stored, delta, USER_AD_KEY)
@@ -288,3 +350,40 @@ AD_TOTALS_AFTER_PURGE_SQL = f"""
 SELECT dt, userid, adid, n FROM ({USER_AD_DAILY_TOTALS_SQL})
 WHERE userid NOT IN (SELECT userid FROM ({BANNED_USERS_SQL}))
 """
+
+AD_CLICK_BURSTS_SQL = f"""
+SELECT userid, min(event_time) AS first_click, max(event_time) AS last_click, count(*)::BIGINT AS clicks, count(DISTINCT adid)::BIGINT AS ads
+FROM (
+  SELECT *, sum(opens) OVER (PARTITION BY userid ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS run
+  FROM (SELECT *, (event_time - lag(event_time) OVER (PARTITION BY userid ORDER BY event_time) >= INTERVAL 60 SECOND)::INT AS opens FROM ({VALID_CLICKS_SQL}))
+) GROUP BY userid, coalesce(run, 0) HAVING count(*) >= 20
+"""
+
+PUNCTUAL_CLICKS_PER_MINUTE_SQL = f"""
+SELECT adid, date_trunc('minute', event_time) AS minute, count(*)::BIGINT AS clicks
+FROM ({VALID_CLICKS_SQL}) WHERE timezone('UTC', broker_ts) - event_time <= INTERVAL 48 HOUR GROUP BY 1, 2
+"""
+
+AD_BILLING_STATEMENT_SQL = f"""
+WITH clicks AS (SELECT * FROM ({VALID_CLICKS_SQL})),
+banned AS (SELECT DISTINCT userid FROM (SELECT userid FROM clicks GROUP BY dt, userid, adid HAVING count(*) >= 20)),
+single AS (SELECT DISTINCT event_time, area, city, userid, adid, dt FROM clicks)
+SELECT d.dt, d.adid, d.delivered, d.delivered - s.n AS repeated, s.banned, s.n - s.banned AS billable
+FROM (SELECT dt, adid, count(*)::BIGINT AS delivered FROM clicks GROUP BY 1, 2) d
+JOIN (SELECT dt, adid, count(*)::BIGINT AS n, (count(*) FILTER (userid IN (FROM banned)))::BIGINT AS banned FROM single GROUP BY 1, 2) s
+  ON s.dt = d.dt AND s.adid = d.adid
+"""
+
+AD_ATTRIBUTION_SQL = f"""
+WITH clicks AS (SELECT userid, event_time, adid FROM ({VALID_CLICKS_SQL})),
+latest AS (SELECT userid, event_time, max(adid) AS adid FROM clicks GROUP BY 1, 2),
+paid AS (
+  SELECT user_id::VARCHAR AS userid, timezone('UTC', action_time) AS at FROM visit_actions
+  WHERE pay_category_ids IS NOT NULL AND trim(pay_category_ids) <> 'null' AND regexp_matches(pay_category_ids, '[^,\\s]')
+), credited AS (
+  SELECT l.adid, count(*)::BIGINT AS payments, count(DISTINCT p.userid)::BIGINT AS payers
+  FROM paid p ASOF JOIN latest l ON p.userid = l.userid AND p.at >= l.event_time GROUP BY 1
+)
+SELECT c.adid, c.clicks, coalesce(payments, 0) AS payments, coalesce(payers, 0) AS payers
+FROM (SELECT adid, count(*)::BIGINT AS clicks FROM clicks GROUP BY 1) c LEFT JOIN credited r ON r.adid = c.adid
+"""

@@ -158,7 +158,7 @@ t AS (SELECT area, product_name, sum(n)::BIGINT AS clicks FROM pc GROUP BY 1, 2)
 r AS (SELECT *, row_number() OVER (PARTITION BY area ORDER BY clicks DESC, product_name) AS rank FROM t),
 s AS (
   SELECT pc.area, pc.product_name, pc.city_name,
-         CAST(floor((200 * pc.n + t.clicks) / (2 * t.clicks)) AS BIGINT) AS h,
+         CAST(floor(pc.n::DOUBLE / t.clicks * 100 + 0.5) AS BIGINT) AS h,
          row_number() OVER (PARTITION BY pc.area, pc.product_name ORDER BY pc.n DESC, pc.city_name) AS cr
   FROM pc JOIN t USING (area, product_name)
 ),

@@ -54,14 +54,3 @@ def ad_message_rejects(messages: DataFrame) -> DataFrame:
     """Messages that fail parsing, unchanged, with a short reason."""
     annotated = annotate_ad_messages(messages)
     return annotated.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-
-
-def render_ad_messages(clicks: DataFrame) -> DataFrame:
-    """Clicks back to space-joined messages, keyed by their source position."""
-    return clicks.select(
-        "partition",
-        "offset",
-        F.concat_ws(
-            " ", F.unix_millis("event_time").cast("string"), "area", "city", "userid", "adid"
-        ).alias("value"),
-    )

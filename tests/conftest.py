@@ -37,6 +37,8 @@ def normalise(value):
         return round(value, 9)
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(sorted(value.items()))
     if getattr(value, "tzinfo", None) is not None:
         return value.replace(tzinfo=None)
     return value

@@ -3,7 +3,7 @@
 import pytest
 
 from clickstream import jobs
-from clickstream.plans import ads, funnel, logs, products, promotions, sessions, words
+from clickstream.plans import ads, baskets, funnel, interests, logs, paths, products, promotions, searches, sessions, words
 from tests.conftest import as_multiset, data_dir, duck_for
 
 EQUIVALENT_SQL = {
@@ -61,6 +61,14 @@ EQUIVALENT_SQL = {
     "stream_word_count": words.STREAM_WORD_COUNT_SQL,
     "top_words": words.TOP_WORDS_SQL,
     "weighted_words": words.WEIGHTED_WORDS_SQL,
+    "stream_ad_clicks_per_minute": ads.PUNCTUAL_CLICKS_PER_MINUTE_SQL,
+    "ad_click_bursts": ads.AD_CLICK_BURSTS_SQL,
+    "ad_attribution": ads.AD_ATTRIBUTION_SQL,
+    "ad_billing_statement": ads.AD_BILLING_STATEMENT_SQL,
+    "user_interest_profiles": interests.USER_INTEREST_PROFILES_SQL,
+    "search_keyword_conversion": searches.SEARCH_KEYWORD_CONVERSION_SQL,
+    "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "frequent_page_paths": paths.FREQUENT_PAGE_PATHS_SQL,
 }
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstream import jobs
-from clickstream.plans import ads, funnel, logs, products, promotions, sessions, words
+from clickstream.plans import ads, funnel, logs, paths, products, promotions, sessions, words
 from clickstream.sources import actions as action_source
 from clickstream.sources import ads as ad_source
 from clickstream.sources import logs as log_source
@@ -109,7 +109,7 @@ def test_top_products_by_area_remarks(golden):
     ([3, 2, 1], "(A,0.5),(B,0.33)其他0.17"),
     ([1, 1, 1], "(A,0.33),(B,0.33)其他0.34"),
     ([7, 1], "(A,0.88),(B,0.13)其他0.0"),
-    ([23, 17], "(A,0.58),(B,0.43)其他0.0"),  # 57.5 hundredths round half up
+    ([23, 17], "(A,0.57),(B,0.43)其他0.0"),  # 23 / 40 * 100 is a little less than 57.5 in doubles
     ([5], "(A,1.0)其他0.0"),
 ])
 def test_share_remark(spark, counts, remark):
@@ -308,3 +308,25 @@ def test_raw_action_line_edge_cases(spark):
     assert parsed[4].order_category_ids == [1, 2] and parsed[4].order_product_ids == [10, 20]
     assert parsed[2].city_id == 1 and parsed[1].search_keyword is None
     assert parsed[1].action_time == dt.datetime(2024, 1, 1, 10, 0, 9)
+
+
+def test_ad_click_bursts_joined_by_a_late_click(spark):
+    """Made-up clicks: twelve, twelve more 90 seconds later, and one between them."""
+    def bursts(times):
+        rows = [("u", f"2024-01-01 {t}", str(i % 3)) for i, t in enumerate(times)]
+        clicks = spark.createDataFrame(rows, "userid string, t string, adid string").withColumn("event_time", F.col("t").cast("timestamp"))
+        return [(str(r.first_click)[11:], str(r.last_click)[11:], r.clicks, r.ads) for r in ads.ad_click_bursts(clicks).collect()]
+
+    apart = ["10:00:00"] * 12 + ["10:01:30"] * 12
+    assert bursts(apart) == []
+    assert bursts(apart + ["10:00:45"]) == [("10:00:00", "10:01:30", 25, 3)]
+    assert bursts(["10:59:30"] * 10 + ["11:00:30"] * 10) == []  # exactly a minute
+    assert bursts(["10:59:31"] * 10 + ["11:00:30"] * 10) == [("10:59:31", "11:00:30", 20, 3)]
+
+
+def test_frequent_page_paths_with_recurring_pages(spark):
+    """Made-up sessions of four views each."""
+    rows = [(s, f"2024-01-01 10:{i * 20}:00", p) for s, pages in (("a", [1, 2, 1, 2]), ("b", [3, 1, 2, 1])) for i, p in enumerate(pages[:3])]
+    rows += [("a", "2024-01-01 11:00:00", 2), ("b", "2024-01-01 11:00:00", 1)]
+    actions = spark.createDataFrame(rows, "session_id string, t string, page_id bigint").withColumn("action_time", F.col("t").cast("timestamp"))
+    assert [tuple(r) for r in paths.frequent_page_paths(actions).collect()] == [("1-2-1", 3, 2, 1.0)]
