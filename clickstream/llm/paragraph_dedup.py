@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstream.llm.components import components_of_similar
-from clickstream.llm.decontamination import PLACES, marked_places, place_of
+from clickstream.llm.decontamination import marked_places
 from clickstream.llm.hashing import hashed_words, mix, shingle_hashes
+from clickstream.llm.passages import recurring_passages
 from clickstream.llm.storage import stored
 
 WIDTH = 5
@@ -21,63 +22,12 @@ WIDTH = 5
 BANDS, ROWS = 6, 2
 _SEEDS = np.random.default_rng(17).integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+#: Places by which the shingles of lines are looked up that share a band.
+PLACES = 1 << 23
 
-#: A stretch starts at a shingle whose hash is the least among so many on either side.
-REACH = 4
-#: Places by which stretches are looked up that begin like another one.
-BEGINNINGS = 1 << 23
-#: Sets the shingles of stretches apart from those of whole lines.
-_STRETCH = np.uint64(0x5851F42D4C957F2D)
 
-Paragraphs = Iterator[tuple[pa.Array, pa.Array, pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-
-
-def _stretch_starts(column: pa.Array, span: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield (first row, shingles, bounds, starts, beginnings) for runs of rows.
-
-    A stretch is ``span`` shingles from each start. Its start depends on the
-    words around it alone, so copies have the same stretches wherever they
-    stand. Its beginning is a hash of its first two separate shingles.
-    """
-    for first, words, bounds in hashed_words(column):
-        shingles, ends = shingle_hashes(words, bounds, WIDTH)
-        row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-        at = np.arange(len(shingles)) + REACH * (row + 1)
-        padded = np.full(len(shingles) + REACH * len(ends), np.iinfo(np.uint64).max)
-        padded[at] = shingles
-        least = np.arange(len(shingles)) + span <= ends[row + 1]
-        for step in range(1, REACH + 1):
-            least &= (shingles < padded[at - step]) & (shingles <= padded[at + step])
-        starts = np.flatnonzero(least)
-        yield first, shingles, ends, starts, mix(shingles[starts] + mix(shingles[starts + min(WIDTH, span - 1)]))
-
-
-def _begun_alike(texts: DataFrame, min_words: int) -> np.ndarray:
-    """The places of beginnings that occur more than once. Others that share a place only cost time."""
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for *_, beginnings in _stretch_starts(batch.column("text"), min_words - WIDTH + 1):
-                yield pa.RecordBatch.from_arrays([pa.array(beginnings.view(np.int64))], names=["beginning"])
-
-    again = texts.select("text").mapInArrow(begin, "beginning long").groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1")
-    return marked_places(again.select(F.col("beginning").bitwiseAND(BEGINNINGS - 1)), BEGINNINGS)
-
-
-def _stretches(batch: pa.RecordBatch, min_words: int, alike: np.ndarray) -> Paragraphs:
-    """As ``_lines``, for stretches of ``min_words`` words that begin like another one."""
-    span = min_words - WIDTH + 1
-    for first, shingles, ends, starts, beginnings in _stretch_starts(batch.column("text"), span):
-        starts = starts[alike[(beginnings & np.uint64(BEGINNINGS - 1)).astype(np.int64)]]
-        if not len(starts):
-            continue
-        row = np.searchsorted(ends, starts, "right") - 1
-        parts, bounds = shingles[(starts[:, None] + np.arange(span)).ravel()] ^ _STRETCH, np.arange(len(starts) + 1) * span
-        yield (batch.column("doc_id").take(pa.array(first + row)), pa.nulls(len(starts), pa.int32()), pa.array((starts - ends[row]).astype(np.int32)),
-               np.full(len(starts), min_words), mix(np.add.reduceat(mix(parts), bounds[:-1])), parts, bounds)
-
-
-def _lines(batch: pa.RecordBatch, min_words: int) -> Paragraphs:
-    """Yield (documents, lines, first words, sizes, keys, shingles, bounds) of long enough lines."""
+def _lines(batch: pa.RecordBatch, min_words: int) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield (documents, lines, sizes, keys, shingles, bounds) of long enough lines."""
     lists = pc.split_pattern(batch.column("text"), "\n")
     starts = lists.offsets.to_numpy()
     for first, words, bounds in hashed_words(lists.flatten()):
@@ -91,13 +41,7 @@ def _lines(batch: pa.RecordBatch, min_words: int) -> Paragraphs:
         document = np.searchsorted(starts - starts[0], line, "right") - 1
         keys = mix(np.add.reduceat(mix(shingles), ends[:-1]))
         yield (batch.column("doc_id").take(pa.array(document)), pa.array((line - (starts - starts[0])[document]).astype(np.int32)),
-               pa.nulls(len(line), pa.int32()), sizes, keys, shingles, ends)
-
-
-def _paragraphs(batch: pa.RecordBatch, min_words: int, alike: np.ndarray | None) -> Paragraphs:
-    yield from _lines(batch, min_words)
-    if alike is not None:
-        yield from _stretches(batch, min_words, alike)
+               sizes, keys, shingles, ends)
 
 
 def repeated_paragraphs(docs: DataFrame, min_words: int = 30, percent: int = 75, inside: bool = False) -> DataFrame:
@@ -108,10 +52,9 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 30, percent: int = 75,
     more. Paragraphs connected by such pairs are a group; its first paragraph, by
     ``doc_id`` and position, stays and the others are to be removed.
 
-    With ``inside``, stretches of ``min_words`` words are compared as well,
-    among themselves. They find passages that stand inside different lines or
-    are broken into lines differently. A passage of ``min_words + 20`` words
-    almost always has one; stretches may overlap.
+    With ``inside``, passages of ``min_words`` words are found as well that stand
+    inside different lines or are broken into lines differently, as stretches that may
+    overlap; see :func:`clickstream.llm.passages.recurring_passages`.
 
     Takes ``doc_id, text``; other columns don't matter. Returns ``doc_id, line``
     (from 0; null for a stretch), ``word`` (the first of a stretch, from 0; null
@@ -120,30 +63,29 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 30, percent: int = 75,
     none. Rows that repeat a document have equal places and count once.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    alike = _begun_alike(texts, min_words) if inside else None
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for document, line, word, sizes, keys, shingles, ends in _paragraphs(batch, min_words, alike):
+            for document, line, sizes, keys, shingles, ends in _lines(batch, min_words):
                 least = [np.minimum.reduceat(mix(shingles * seed), ends[:-1]) for seed in _SEEDS]
                 bands = np.stack([mix(sum(least[b * ROWS : (b + 1) * ROWS], np.uint64(b))) for b in range(BANDS)], 1)
                 yield pa.RecordBatch.from_arrays(
-                    [document, line, word, pa.array(sizes.astype(np.int32)), pa.array(keys.view(np.int64)),
+                    [document, line, pa.array(sizes.astype(np.int32)), pa.array(keys.view(np.int64)),
                      pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel().view(np.int64)), BANDS).cast(pa.list_(pa.int64()))],
-                    names=["doc_id", "line", "word", "n_words", "key", "bands"])
+                    names=["doc_id", "line", "n_words", "key", "bands"])
 
-    found = stored(texts.mapInArrow(sign, "doc_id long, line int, word int, n_words int, key long, bands array<long>"), "paragraphs")
+    found = stored(texts.mapInArrow(sign, "doc_id long, line int, n_words int, key long, bands array<long>"), "paragraphs")
     # Word-for-word copies have one key and one row from here on. Bands with one key have nothing to compare.
-    banded = stored(found.groupBy("key").agg(F.first("bands").alias("bands"), (-F.count("*")).alias("order"))
-                    .select(F.col("key").alias("node"), "order", F.explode("bands").alias("element")), "paragraph-bands")
+    banded = found.groupBy("key").agg(F.first("bands").alias("bands"), (-F.count("*")).alias("order")) \
+        .select(F.col("key").alias("node"), "order", F.explode("bands").alias("element"))
     meeting = banded.groupBy("element").agg(F.count("*").alias("n")).where("n > 1").select("element")
     banded = stored(banded.join(meeting, "element"), "meeting-paragraphs")
-    wanted = marked_places(banded.select(F.col("node").bitwiseAND(PLACES - 1)))
+    wanted = marked_places(banded.select(F.col("node").bitwiseAND(PLACES - 1)), PLACES)
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *_, keys, shingles, ends in _paragraphs(batch, min_words, alike):
-                chosen = np.flatnonzero(wanted[place_of(keys)])
+            for *_, keys, shingles, ends in _lines(batch, min_words):
+                chosen = np.flatnonzero(wanted[(keys & np.uint64(PLACES - 1)).astype(np.int64)])
                 chosen = chosen[np.unique(keys[chosen], return_index=True)[1]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[chosen].view(np.int64)), pa.array([np.unique(shingles[ends[i] : ends[i + 1]]).view(np.int64) for i in chosen], pa.list_(pa.int64()))],
@@ -159,9 +101,13 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 30, percent: int = 75,
 
     # The most frequent paragraphs of a band are held against the others first.
     groups = components_of_similar(banded, ["order"], similar, lambda x, y: F.lit(True))
-    placed = found.select("doc_id", "line", "word", "n_words", "key").distinct().join(groups.withColumnRenamed("node", "key"), "key", "left") \
+    placed = found.select("doc_id", "line", "n_words", "key").distinct().join(groups.withColumnRenamed("node", "key"), "key", "left") \
         .withColumn("component", F.coalesce("component", "key"))
-    firsts = placed.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "word")).alias("first")).where("n > 1")
-    return placed.join(firsts, "component").select(
-        "doc_id", "line", "word", "n_words", F.col("first.doc_id").alias("first_doc"),
-        (~F.struct("doc_id", "line", "word").eqNullSafe(F.col("first"))).alias("removed"))
+    firsts = placed.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first")).where("n > 1")
+    lines = placed.join(firsts, "component").select(
+        "doc_id", "line", F.lit(None).cast("int").alias("word"), "n_words", F.col("first.doc_id").alias("first_doc"),
+        (~F.struct("doc_id", "line").eqNullSafe(F.col("first"))).alias("removed"))
+    if not inside:
+        return lines
+    stretches = recurring_passages(docs, min_words)
+    return lines.union(stretches.withColumn("line", F.lit(None).cast("int")).select(lines.columns))

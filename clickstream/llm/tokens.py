@@ -1,4 +1,4 @@
-"""Encode texts with a byte-level BPE of the tokenizers library, word by word.
+"""Encode texts with the tokenizers library, word by word where the tokenizer is a byte-level BPE.
 
 A pre-token of such a tokenizer never reaches over a single space that a
 visible character follows, so a text's ids are those of its words, one after
@@ -8,6 +8,7 @@ the other. Words recur: each task encodes a word once and remembers its ids.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 import struct
@@ -20,6 +21,8 @@ TOKENIZER = "byte_bpe_50k.json"
 #: Words that a task remembers; beyond them, words are encoded each time.
 REMEMBERED = 1_000_000
 
+#: How a tokenizer splits texts whose ids are those of their words.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 #: A space that no visible character follows: the text can't be cut at each space.
 _LOOSE_SPACE = re.compile(r" (?=\s|$)")
 _SAFE_CUT = re.compile(r" (?=\S)")
@@ -53,6 +56,9 @@ class WordEncoder(dict):
         self._letters = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(0x250)}
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, special)) if special else r"(?!)")
+        settings = json.loads(self.tokenizer.to_str())
+        #: Other kinds may join words or change letters: they get whole texts.
+        self.by_word = settings["normalizer"] is None and settings["pre_tokenizer"] == _BYTE_LEVEL and settings["model"]["type"] == "BPE"
 
     def __missing__(self, word: str) -> bytes:
         plain = _PLAIN.fullmatch(word)
@@ -72,7 +78,7 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if self._special.search(text):
+        if not self.by_word or self._special.search(text):
             return self._encode(text)
         first, *words = (_SAFE_CUT.split(text) if _LOOSE_SPACE.search(text) else text.split(" "))
         return self._encode(first) + b"".join([self[w] for w in words])
