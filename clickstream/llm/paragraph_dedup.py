@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstream.llm.components import components_of_similar
@@ -24,6 +24,8 @@ _SEEDS = np.random.default_rng(17).integers(0, 1 << 63, BANDS * ROWS, dtype=np.u
 
 #: Places by which the shingles of lines are looked up that share a band.
 PLACES = 1 << 23
+#: Words of 64 bits that sum up a line's shingles for a first comparison.
+BIT_WORDS = 4
 
 
 def _lines(batch: pa.RecordBatch, min_words: int) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -87,11 +89,15 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 30, percent: int = 75,
             for *_, keys, shingles, ends in _lines(batch, min_words):
                 chosen = np.flatnonzero(wanted[(keys & np.uint64(PLACES - 1)).astype(np.int64)])
                 chosen = chosen[np.unique(keys[chosen], return_index=True)[1]]
+                sets = [np.unique(shingles[ends[i] : ends[i + 1]]) for i in chosen]
+                # For each residue, whether an odd number of shingles has it. Two sets differ in at least as many shingles as bits.
+                odd = [np.bincount((x & np.uint64(64 * BIT_WORDS - 1)).astype(np.int64), minlength=64 * BIT_WORDS) & 1 for x in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[chosen].view(np.int64)), pa.array([np.unique(shingles[ends[i] : ends[i + 1]]).view(np.int64) for i in chosen], pa.list_(pa.int64()))],
-                    names=["key", "shingles"])
+                    [pa.array(keys[chosen].view(np.int64)), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
+                     pa.array([np.packbits(x.astype(bool)).view(np.int64) for x in odd], pa.list_(pa.int64()))], names=["key", "shingles", "bits"])
 
-    sets = stored(texts.mapInArrow(spell_out, "key long, shingles array<long>").groupBy("key").agg(F.first("shingles").alias("shingles")), "paragraph-shingles")
+    sets = stored(texts.mapInArrow(spell_out, "key long, shingles array<long>, bits array<long>").groupBy("key")
+                  .agg(F.first(F.struct("shingles", "bits")).alias("set")).select("key", "set.*"), "paragraph-shingles")
 
     def similar(pairs: DataFrame) -> DataFrame:
         shared = F.size(F.array_intersect("x", "y"))
@@ -99,8 +105,14 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 30, percent: int = 75,
             .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b") \
             .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
+    def possible(x: str, y: str) -> Column:
+        """The bits don't show that too many shingles differ."""
+        differ = sum(F.bit_count(F.col(f"{x}.bits_{k}").bitwiseXOR(F.col(f"{y}.bits_{k}"))) for k in range(BIT_WORDS))
+        return (100 + percent) * differ <= (100 - percent) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
+
+    summed_up = sets.select(F.col("key").alias("node"), F.size("shingles").alias("size"), *[F.get("bits", F.lit(k)).alias(f"bits_{k}") for k in range(BIT_WORDS)])
     # The most frequent paragraphs of a band are held against the others first.
-    groups = components_of_similar(banded, ["order"], similar, lambda x, y: F.lit(True))
+    groups = components_of_similar(banded.join(summed_up, "node"), ["order"], similar, possible)
     placed = found.select("doc_id", "line", "n_words", "key").distinct().join(groups.withColumnRenamed("node", "key"), "key", "left") \
         .withColumn("component", F.coalesce("component", "key"))
     firsts = placed.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first")).where("n > 1")
