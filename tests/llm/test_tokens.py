@@ -1,3 +1,4 @@
+import os
 import random
 import zlib
 
@@ -25,6 +26,14 @@ def test_words_give_the_ids_of_the_whole_text():
         assert np.frombuffer(by_word.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_other_tokenizers_get_whole_texts():
+    """This one lower-cases texts and drops white space."""
+    path = os.path.join(os.path.dirname(default_tokenizer_path()), "word_bpe_49k.json")
+    whole, encoder = Tokenizer.from_file(path), WordEncoder(path)
+    for text in ["The quick Brown fox, again.", "", " a  b\n", *random_texts(500)]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_files_read_back(spark, make_docs, tmp_path):
     texts = ODD_TEXTS + random_texts(300)
     write_token_files(make_docs(texts), str(tmp_path / "t"), default_tokenizer_path())
