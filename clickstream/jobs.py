@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstream import warehouse
-from clickstream.plans import ads, baskets, funnel, interests, logs, paths, products, promotions, searches, sessions, users, words
+from clickstream.plans import ads, baskets, funnel, interests, logs, paths, products, promotions, purchases, searches, sessions, users, words
 from clickstream.sources import actions as action_source
 from clickstream.sources import ads as ad_source
 from clickstream.sources import logs as log_source
@@ -436,3 +436,12 @@ def ad_billing_statement(spark: SparkSession, base: str, output: str | None = No
     statement = ads.ad_billing_statement(_clicks(spark, base))
     statement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(folder)
     return spark.read.schema(statement.schema).parquet(folder).select(statement.columns)
+
+
+def purchase_prediction(spark: SparkSession, base: str) -> DataFrame:
+    """Each known user's chance of paying in the log's last week; the error of these predictions is reported."""
+    folder = _run_folder(spark, "purchase_prediction")
+    purchases.purchase_prediction(_actions(spark, base)).write.parquet(folder)
+    predicted = spark.read.parquet(folder)
+    _report(purchases.squared_error(predicted), "purchase_prediction_error")
+    return predicted

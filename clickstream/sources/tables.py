@@ -51,19 +51,20 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | N
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read text files as ``source_file, line_no, line`` rows.
 
-    ``line_no`` is the 1-based position of the line in its file. A file may be
-    split across tasks; lines are put back in order by the split's start offset
-    and the row's position within the split, so the numbering needs a shuffle
-    by file only (files, not tables, are the unit held by one task).
+    ``line_no`` is the 1-based position of the line in its file. A large file is
+    split across tasks. Lines are counted for each split first; a line's number is
+    its place in its split after the lines of all earlier ones. No file is
+    sorted or moved as a whole.
     """
     raw = spark.read.text(paths if isinstance(paths, str) else list(paths))
     tagged = raw.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_pos"),
+        F.monotonically_increasing_id().alias("_place"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("source_file").orderBy("_split", "_pos")
-    return tagged.select(
-        "source_file", F.row_number().over(w).cast("bigint").alias("line_no"), "line"
-    )
+    # Places rise by one within a split, as one task reads it from start to end.
+    splits = tagged.groupBy("source_file", "_split").agg(F.count(F.lit(1)).alias("_lines"), F.min("_place").alias("_first"))
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("source_file", "_split", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_start"))
+    return tagged.join(starts, ["source_file", "_split"]).select("source_file", (F.col("_start") + F.col("_place")).alias("line_no"), "line")
