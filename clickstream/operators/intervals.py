@@ -138,20 +138,25 @@ def containment_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str
     first buckets lies: an inner row meets the outers spanning its first bucket,
     or an outer row meets the inners spanning the outer's first bucket. The
     second case is only possible for reversed inner rows.
+
+    So two rows meet once. The pairs may far outnumber the rows, and are only
+    shuffled to remove repeats where one of the ids has several intervals. For the
+    same reason the rows are dealt over all shuffle partitions, however few they are.
     """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (
         df.where(F.col(start).isNotNull() & F.col(end).isNotNull())
         .select(key, id_col, start, end)
         .dropDuplicates()
+        .withColumn("_several", F.count(F.lit(1)).over(Window.partitionBy(key, id_col)) > 1)
         .withColumn("_lo", _bucket(F.least(start, end), bucket_days))
         .withColumn("_hi", _bucket(F.greatest(start, end), bucket_days))
     )
-    spanning = rows.withColumn("_b", F.explode(F.sequence("_lo", "_hi")))
 
-    def side(frame: DataFrame, prefix: str) -> DataFrame:
+    def side(frame: DataFrame, prefix: str, bucket: Column) -> DataFrame:
         return frame.select(
             F.col(key),
-            F.col("_b"),
+            bucket.alias("_b"),
             F.col("_lo").alias(f"{prefix}_lo"),
             F.col(id_col).alias(f"{prefix}_id"),
             F.col(start).alias(f"{prefix}_start"),
@@ -163,12 +168,19 @@ def containment_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str
         & (F.col("i_end") < F.col("o_end"))
         & (F.col("i_id") != F.col("o_id"))
     )
-    inner_first = side(rows.withColumn("_b", F.col("_lo")), "i").join(
-        side(spanning, "o"), [key, "_b"]
-    ).where(contained)
-    reversed_inners = spanning.where(F.col(end) < F.col(start))
-    outer_first = side(rows.withColumn("_b", F.col("_lo")), "o").join(
-        side(reversed_inners, "i"), [key, "_b"]
-    ).where(contained & (F.col("i_lo") < F.col("o_lo")))
-    cols = [F.col(key), F.col("o_id").alias("outer_id"), F.col("i_id").alias("inner_id")]
-    return inner_first.select(*cols).unionByName(outer_first.select(*cols)).dropDuplicates()
+    first, spanned = F.col("_lo"), F.explode(F.sequence("_lo", "_hi"))
+
+    def pairs(outers: DataFrame, inners: DataFrame) -> DataFrame:
+        inner_first = side(inners, "i", first).repartition(partitions, key, "_b").join(
+            side(outers, "o", spanned).repartition(partitions, key, "_b"), [key, "_b"]
+        ).where(contained)
+        reversed_inners = inners.where(F.col(end) < F.col(start))
+        outer_first = side(outers, "o", first).join(
+            side(reversed_inners, "i", spanned), [key, "_b"]
+        ).where(contained & (F.col("i_lo") < F.col("o_lo")))
+        cols = [F.col(key), F.col("o_id").alias("outer_id"), F.col("i_id").alias("inner_id")]
+        return inner_first.select(*cols).unionByName(outer_first.select(*cols))
+
+    once, several = rows.where(~F.col("_several")), rows.where("_several")
+    repeating = pairs(several, rows).unionByName(pairs(once, several)).dropDuplicates()
+    return pairs(once, once).unionByName(repeating)

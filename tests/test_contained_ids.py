@@ -20,3 +20,26 @@ def test_contained_ids_match_the_pairs(spark, seed, ids, days):
     wanted = {r.inner_id for r in containment_pairs(df, "brand", "id", "s", "e").collect()}
     assert wanted
     assert {r.id for r in contained_ids(df, "brand", "id", "s", "e").collect()} == wanted
+
+
+def test_pairs_are_distinct_and_not_shuffled(spark):
+    # The ids 7 and 8 have two intervals each, so that one pair is found several times.
+    day = date(2024, 1, 1)
+    rows = [("a", i, day + timedelta(i), day + timedelta(400 - i)) for i in range(150)]
+    rows += [("b", 7, day, day + timedelta(90)), ("b", 7, day + timedelta(1), day + timedelta(80)),
+             ("b", 8, day + timedelta(5), day + timedelta(9)), ("b", 8, day + timedelta(40), day + timedelta(50))]
+    pairs = containment_pairs(spark.createDataFrame(rows, "brand string, id int, s date, e date"), "brand", "id", "s", "e")
+    found = [tuple(r) for r in pairs.collect()]
+    assert sorted(found) == [("a", o, i) for o in range(150) for i in range(o + 1, 150)] + [("b", 7, 8)]
+
+    def most_shuffled(plan):
+        """The most rows that one exchange of the executed plan wrote."""
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return most_shuffled(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return most_shuffled(plan.plan())
+        written = plan.metrics().get("shuffleRecordsWritten")
+        below = [most_shuffled(plan.children().apply(i)) for i in range(plan.children().size())]
+        return max([written.get().value() if written.isDefined() else 0, *below])
+
+    assert 0 < most_shuffled(pairs._jdf.queryExecution().executedPlan()) < 2000
