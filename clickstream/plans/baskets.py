@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickstream.functions import id_list, utc_date
 from clickstream.operators import top_k
+from clickstream.session import stored
 
 DAYS_HELD_OUT = 7
 #: Users with more products than this don't teach which products are alike. Their
@@ -16,6 +17,8 @@ MOST_PRODUCTS = 500
 NEIGHBOURS = 100
 #: How much less a product counts that everyone clicks.
 DAMPING = 0.6
+#: A task scores so many products at most, those of several users counted for each, unless one user has more.
+SCORED_AT_ONCE = 1_000_000
 
 
 def products_bought_together(actions: DataFrame) -> DataFrame:
@@ -53,8 +56,11 @@ def recommend_products(clicks: DataFrame, k: int = 10, most_products: int = MOST
     divided by the number of all users who did, to the power of ``damping``. At 0, what
     everyone clicks wins for everyone; at 1, what only alike users click. The products with the
     greatest sums are recommended. Where these are fewer than ``k``, the most clicked ones follow.
+
+    A user's products lead to many times as many others. They are therefore scored where the user's
+    clicks are, in as many tasks as keep each one small, and only the recommended ones leave it.
     """
-    owned = clicks.distinct()
+    owned = stored(clicks.distinct(), "clicked-products")
     reach = owned.groupBy("product_id").agg(F.count(F.lit(1)).alias("users"))
     sizes = owned.groupBy("user_id").agg(F.count(F.lit(1)).alias("owned"))
     taught = owned.join(sizes.where(F.col("owned").between(2, most_products)).select("user_id"), "user_id")
@@ -63,13 +69,22 @@ def recommend_products(clicks: DataFrame, k: int = 10, most_products: int = MOST
     shares = together.join(reach, "product_id").join(reach.select(F.col("product_id").alias("other"), F.col("users").alias("other_users")), "other") \
         .select("product_id", "other", (F.col("n") / F.col("users") / F.pow("other_users", F.lit(damping))).alias("share"))
     leads = top_k(shares, neighbours, [F.round("share", 12).desc(), "other"], ["product_id"]).drop("rank")
-    alike = owned.join(leads, "product_id").groupBy("user_id", F.col("other").alias("product_id")).agg(F.sum("share").alias("score"))
-    # Among the k most clicked products and as many more as a user has clicked, k are new to them.
     popular = reach.select("product_id", F.row_number().over(Window.orderBy(F.desc("users"), "product_id")).cast("long").alias("place"))
-    common = sizes.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("owned") + k)).alias("place")).join(popular, "place") \
-        .select("user_id", "product_id", F.lit(0.0).alias("score"))
-    new = alike.union(common).groupBy("user_id", "product_id").agg(F.max("score").alias("score")).join(owned, ["user_id", "product_id"], "left_anti")
-    ranked = top_k(new.join(popular, "product_id"), k, [F.round("score", 9).desc(), "place"], ["user_id"])
+    # What a clicked product gives to others, and to itself: that it isn't new. What a place among the most clicked ones gives: its product.
+    gifts = leads.select(F.lit("product").alias("kind"), F.col("product_id").alias("key"), F.col("other").alias("product_id"), "share", F.lit(False).alias("old")) \
+        .union(reach.select(F.lit("product"), "product_id", "product_id", F.lit(0.0), F.lit(True))) \
+        .union(popular.select(F.lit("place"), "place", "product_id", F.lit(0.0), F.lit(False)))
+    gifts, popular = stored(gifts, "product-leads"), stored(popular, "popular-products")  # their sizes tell how to join them
+    tasks = owned.count() * (neighbours + 2) // SCORED_AT_ONCE + 1
+    in_order = Window.partitionBy("user_id").orderBy("product_id")
+    # Among the k most clicked products and as many more as a user has clicked, k are new to them.
+    place = F.row_number().over(in_order).cast("long")
+    last = F.when(F.lead("product_id").over(in_order).isNull(), place + k).otherwise(place)
+    keys = owned.repartition(tasks, "user_id").select("user_id", "product_id", place.alias("place"), last.alias("last")).select("user_id", F.explode(F.concat(
+        F.array(F.struct(F.lit("product").alias("kind"), F.col("product_id").alias("key"))),
+        F.transform(F.sequence("place", "last"), lambda p: F.struct(F.lit("place").alias("kind"), p.alias("key"))))).alias("from"))
+    scores = keys.select("user_id", "from.*").join(gifts, ["kind", "key"]).groupBy("user_id", "product_id").agg(F.sum("share").alias("score"), F.max("old").alias("old"))
+    ranked = top_k(scores.where("NOT old").join(popular, "product_id"), k, [F.round("score", 9).desc(), "place"], ["user_id"])
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "product_id")
 
 

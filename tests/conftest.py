@@ -23,6 +23,20 @@ def spark():
     session.stop()
 
 
+def most_shuffled(df) -> int:
+    """The most rows that one exchange wrote when ``df`` was collected."""
+    def most(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return most(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return most(plan.plan())
+        written = plan.metrics().get("shuffleRecordsWritten")
+        below = [most(plan.children().apply(i)) for i in range(plan.children().size())]
+        return max([written.get().value() if written.isDefined() else 0, *below])
+
+    return most(df._jdf.queryExecution().executedPlan())
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

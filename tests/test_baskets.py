@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickstream.operators import top_k
 from clickstream.plans.baskets import hit_share, products_bought_together, recommend_products, split_last_week
-from tests.conftest import data_dir
+from tests.conftest import data_dir, most_shuffled
 
 
 def test_pairs_and_lift(spark):
@@ -58,3 +58,11 @@ def test_users_with_alike_clicks_share_products(spark):
     rows = [(u, 10 * (u % 2) + p) for u in range(20) for p in range(6) if p != u % 6] + [(99, 10), (99, 11)]
     lists = recommend_products(spark.createDataFrame(rows, "user_id bigint, product_id bigint"), k=4)
     assert {r.product_id for r in lists.where("user_id = 99").collect()} == {12, 13, 14, 15}
+
+
+def test_scored_products_are_not_shuffled(spark):
+    """Made-up clicks: 90 users with 10 of 100 products each, which lead to nearly all others."""
+    rows = [(u, (u * 7 + p * (u % 9 + 1)) % 100) for u in range(90) for p in range(10)]
+    lists = recommend_products(spark.createDataFrame(rows, "user_id bigint, product_id bigint"))
+    assert len(lists.collect()) == 900
+    assert 0 < most_shuffled(lists) <= len(rows)

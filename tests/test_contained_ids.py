@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from clickstream.operators import contained_ids, containment_pairs
+from tests.conftest import most_shuffled
 
 
 @pytest.mark.parametrize("seed,ids,days", [(1, 25, 60), (2, 4, 12), (3, 3, 8)])
@@ -31,15 +32,4 @@ def test_pairs_are_distinct_and_not_shuffled(spark):
     pairs = containment_pairs(spark.createDataFrame(rows, "brand string, id int, s date, e date"), "brand", "id", "s", "e")
     found = [tuple(r) for r in pairs.collect()]
     assert sorted(found) == [("a", o, i) for o in range(150) for i in range(o + 1, 150)] + [("b", 7, 8)]
-
-    def most_shuffled(plan):
-        """The most rows that one exchange of the executed plan wrote."""
-        if plan.nodeName() == "AdaptiveSparkPlan":
-            return most_shuffled(plan.executedPlan())
-        if plan.nodeName().endswith("QueryStage"):
-            return most_shuffled(plan.plan())
-        written = plan.metrics().get("shuffleRecordsWritten")
-        below = [most_shuffled(plan.children().apply(i)) for i in range(plan.children().size())]
-        return max([written.get().value() if written.isDefined() else 0, *below])
-
-    assert 0 < most_shuffled(pairs._jdf.queryExecution().executedPlan()) < 2000
+    assert 0 < most_shuffled(pairs) < 2000
