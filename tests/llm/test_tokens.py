@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 from clickstream.llm.token_files import read_token_files, token_checksums, write_token_files
-from clickstream.llm.tokens import WordEncoder, default_tokenizer_path
+from clickstream.llm.tokens import WordEncoder, default_tokenizer_path, piece_starts
 from tests.llm.conftest import ODD_TEXTS
 
 PIECES = [*"ab éÉ.,'s  \n\t   1٣!$\x1c\x85😀Ōß", " ", "'ll", "<|endoftext|>", "\r\n", " the", " Thing."]
@@ -26,6 +26,30 @@ def test_words_give_the_ids_of_the_whole_text():
         assert np.frombuffer(by_word.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_pieces_split_like_whole_texts():
+    """White space too, whether or not the vocabulary joins it."""
+    rng = random.Random(5)
+    chars = [*PIECES, *"я×÷Ω你。»²-\"\t\r\x0b\xa0\u1680\u2003\u3000\u0301", "  ", "ế", "n't", "'LL"]
+    texts = ["".join(rng.choice(chars) for _ in range(rng.randrange(20))) for _ in range(20000)]
+    split = Tokenizer.from_file(default_tokenizer_path()).pre_tokenizer.pre_tokenize_str
+    content, rows = "".join(texts).encode(), np.cumsum([0, *(len(t.encode()) for t in texts)])
+    starts = piece_starts(np.frombuffer(content, np.uint8), rows)
+    for text, first, last in zip(texts, rows[:-1].tolist(), rows[1:].tolist()):
+        cuts = [first, *(np.flatnonzero(starts[first + 1:last]) + first + 1).tolist(), last]
+        pieces = [content[a:b].decode() for a, b in zip(cuts, cuts[1:])]
+        assert [word for p in pieces for word, _ in split(p)] == [word for word, _ in split(text)]
+
+
+def test_words_between_marks_and_lines_are_encoded_once():
+    words = ["one", "naïve", "слово", "12", "Three"]
+    texts = ["x " + a + mark + b for a in words for b in words for mark in (".\n", "...", "\t", ",***", " (", ") ")]
+    path = default_tokenizer_path()
+    whole, encoder = Tokenizer.from_file(path), WordEncoder(path)
+    assert [encoder.encode(t) for t in texts] == [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    # Each word with and without a space before it, the x, the marks and the white space.
+    assert len(encoder) <= 2 * len(words) + 10
+
+
 def test_other_tokenizers_get_whole_texts():
     """This one lower-cases texts and drops white space."""
     path = os.path.join(os.path.dirname(default_tokenizer_path()), "word_bpe_49k.json")
